@@ -391,3 +391,15 @@ def duplicate_registrations(registry_k: DataFrame, id_col: str, organ_col: str,
     ]
     aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
     return registry_k.groupBy(*keys).agg(*aggs).where(F.col("copies") >= 2)
+
+
+def matching_workload(recipients_k, donors_k, bridge) -> DataFrame:
+    """One row: donors, recipients, compatible pairs and recipients with at least one compatible donor."""
+    x = _with_supply(recipients_k, donors_k, bridge)
+    r = x.agg(
+        F.count(F.lit(1)).alias("recipients"),
+        F.coalesce(F.sum("compatible_donors"), F.lit(0)).cast("bigint").alias("compatible_pairs"),
+        F.count(F.when(F.col("compatible_donors") > 0, 1)).alias("matched_recipients"),
+    )
+    d = donors_k.agg(F.count(F.lit(1)).alias("donors"))
+    return d.crossJoin(r).select("donors", "recipients", "compatible_pairs", "matched_recipients")
