@@ -456,3 +456,61 @@ def seed_database_run(
     saved = write_version(upsert_matches(empty["saved_matches"], incoming, as_of), out, "saved_matches")
     write_version(insights.registry_counts(donors, recipients), out, "registry_counts")
     return saved
+
+
+def _run_stream(start) -> None:
+    query = start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_register_donors(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Donor registration run as a stream over the whole intake; returns every accepted row written."""
+    from graftline.streaming.intake import all_batches, registration_stream
+
+    out = output_root(spark, dest)
+    _run_stream(lambda: registration_stream(spark, f"{root}/donor_intake.parquet", root, out, "donor"))
+    return all_batches(spark, f"{out}/donors")
+
+
+def stream_register_recipients(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Recipient registration run as a stream over the whole intake; returns every accepted row written."""
+    from graftline.streaming.intake import all_batches, registration_stream
+
+    out = output_root(spark, dest)
+    _run_stream(lambda: registration_stream(spark, f"{root}/recipient_intake.parquet", root, out, "recipient"))
+    return all_batches(spark, f"{out}/recipients")
+
+
+def stream_live_matches_new_recipients(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """As recipient forms stream in, each accepted one's three best current donors."""
+    from graftline.streaming.intake import all_batches, live_matches_stream
+
+    out = output_root(spark, dest)
+    _run_stream(lambda: live_matches_stream(spark, f"{root}/recipient_intake.parquet", root, out))
+    return all_batches(spark, f"{out}/new_recipient_matches")
+
+
+def stream_save_best_matches(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """As recipient forms stream in, register them and save each one's first compatible donor."""
+    from graftline.streaming.intake import all_batches, save_best_matches_stream
+
+    out = output_root(spark, dest)
+    _run_stream(lambda: save_best_matches_stream(spark, f"{root}/recipient_intake.parquet", root, out))
+    return all_batches(spark, f"{out}/new_recipient_first_donor")
+
+
+def stream_intake_hourly_counts(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Submissions and acceptances per hour of submission, counted continuously over both intakes."""
+    from graftline.streaming.intake import hourly_intake_counts, latest_batch
+
+    out = output_root(spark, dest)
+    _run_stream(
+        lambda: hourly_intake_counts(
+            spark, f"{root}/donor_intake.parquet", f"{root}/recipient_intake.parquet", root, out
+        )
+    )
+    return latest_batch(spark, f"{out}/hourly_intake_counts").select(
+        "kind", "window_start", "submissions", "accepted"
+    )
