@@ -13,9 +13,9 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space as Python's str.strip sees it: every Unicode white-space
-# character plus the four ASCII separators 0x1C-0x1F.
-_STRIP_PATTERN = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+# Surrounding white space as Python's str.strip sees it: every character for which
+# str.isspace() holds (Unicode white space plus the ASCII separators 0x1C-0x1F).
+_WHITE_SPACE = "".join(chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace())
 
 _BLOCKS_WITH_ACCENTS = [
     (0x00C0, 0x0250),  # Latin-1 supplement, Latin extended A and B
@@ -38,6 +38,11 @@ def _accent_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+def _combining_marks() -> str:
+    """Every combining mark (categories Mn, Mc, Me); translate() deletes them."""
+    return "".join(chr(cp) for cp in range(sys.maxunicode + 1) if unicodedata.category(chr(cp)).startswith("M"))
+
+
 def _digit_table() -> tuple[str, str]:
     """Every Unicode decimal digit outside ASCII and the ASCII digit of the same value."""
     src, dst = [], []
@@ -50,6 +55,10 @@ def _digit_table() -> tuple[str, str]:
 
 
 _ACCENTED, _UNACCENTED = _accent_table()
+# One translate() maps precomposed letters to their base letter and drops every
+# combining mark (characters of the first string without a counterpart are removed).
+_FOLD_FROM = _ACCENTED + _combining_marks()
+_FOLD_TO = _UNACCENTED
 _DIGITS_ANY, _DIGITS_ASCII = _digit_table()
 
 # Optional sign, digits, single underscores between digits (after digits are made ASCII).
@@ -65,7 +74,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding Unicode white space; null stays null."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    return F.btrim(col_of(c), F.lit(_WHITE_SPACE))
 
 
 def clean_text(c: Column | str) -> Column:
@@ -75,10 +84,7 @@ def clean_text(c: Column | str) -> Column:
 
 def fold_key(c: Column | str) -> Column:
     """Comparison key that ignores case, accents (composed or decomposed) and padding."""
-    s = strip_ws(col_of(c))
-    s = F.translate(s, _ACCENTED, _UNACCENTED)
-    s = F.regexp_replace(s, r"\p{M}+", "")
-    return F.lower(s)
+    return F.lower(F.translate(strip_ws(col_of(c)), _FOLD_FROM, _FOLD_TO))
 
 
 def name_key(c: Column | str) -> Column:

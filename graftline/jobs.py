@@ -514,3 +514,21 @@ def stream_intake_hourly_counts(spark: SparkSession, root: str, dest: str | None
     return latest_batch(spark, f"{out}/hourly_intake_counts").select(
         "kind", "window_start", "submissions", "accepted"
     )
+
+
+def exclusive_greedy_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Each donor to at most one recipient, recipients served in priority order taking their best free donor."""
+    from graftline.plans.allocation import greedy_allocation
+
+    reg = Registry(spark, root)
+    return greedy_allocation(reg.recipients_k(), reg.donors_k(), reg.bridge()).select(
+        "recipient_id", "donor_id", "match_score"
+    )
+
+
+def max_served_recipients(spark: SparkSession, root: str) -> DataFrame:
+    """Per (organ, city): the most recipients that can each get a different compatible donor, and the greedy count."""
+    from graftline.plans.allocation import max_served_recipients as solve
+
+    reg = Registry(spark, root)
+    return solve(reg.recipients_k(), reg.donors_k(), reg.bridge())

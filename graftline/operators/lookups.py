@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftline.functions.text import fold_key
-from graftline.operators.joins import MAX_LOOKUP_ROWS, broadcast_if_small
+from graftline.operators.joins import MAX_LOOKUP_ROWS
 from graftline.sources.tables import load_table
 
 # The lookup each key column resolves against.
@@ -44,10 +44,27 @@ class Lookups:
         name = LOOKUP_OF[kind][0]
         return {"blood_groups": self.blood_groups, "organ_types": self.organ_types, "cities": self.cities}[name]
 
+    def _measure(self) -> None:
+        """Count all four lookups in one job; each must be within ``MAX_LOOKUP_ROWS`` to be broadcast."""
+        if "small" in self._measured:
+            return
+        tagged = [
+            df.select(F.lit(i).alias("t")) for i, df in enumerate(
+                (self.blood_groups, self.organ_types, self.cities, self.compatibility)
+            )
+        ]
+        union = tagged[0]
+        for t in tagged[1:]:
+            union = union.unionByName(t)
+        counts = {r.t: r.n for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+        self._measured["small"] = all(counts.get(i, 0) <= MAX_LOOKUP_ROWS for i in range(4))
+
+    def _maybe_broadcast(self, df: DataFrame) -> DataFrame:
+        self._measure()
+        return F.broadcast(df) if self._measured["small"] else df
+
     def key_map(self, kind: str) -> DataFrame:
         """(k, v): fold key to canonical spelling; the smallest spelling wins if two fold alike."""
-        if kind in self._measured:
-            return self._measured[kind]
         col = LOOKUP_OF[kind][1]
         m = (
             self.table(kind)
@@ -56,13 +73,10 @@ class Lookups:
             .groupBy("k")
             .agg(F.min("v").alias("v"))
         )
-        self._measured[kind] = broadcast_if_small(m, MAX_LOOKUP_ROWS)
-        return self._measured[kind]
+        return self._maybe_broadcast(m)
 
     def bridge(self) -> DataFrame:
         """Distinct (donor group key, recipient group key) pairs; a repeated pair counts once."""
-        if "bridge" in self._measured:
-            return self._measured["bridge"]
         b = (
             self.compatibility.where(
                 F.col("donor_blood_group").isNotNull() & F.col("recipient_blood_group").isNotNull()
@@ -73,8 +87,7 @@ class Lookups:
             )
             .distinct()
         )
-        self._measured["bridge"] = broadcast_if_small(b, MAX_LOOKUP_ROWS)
-        return self._measured["bridge"]
+        return self._maybe_broadcast(b)
 
 
 def resolve(df: DataFrame, columns: dict[str, str], lookups: Lookups, key_names: dict[str, str] | None = None) -> DataFrame:
