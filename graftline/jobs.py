@@ -532,3 +532,16 @@ def max_served_recipients(spark: SparkSession, root: str) -> DataFrame:
 
     reg = Registry(spark, root)
     return solve(reg.recipients_k(), reg.donors_k(), reg.bridge())
+
+
+def live_matches_json(spark: SparkSession, root: str) -> DataFrame:
+    """The default live view as one JSON result document: status, count, echoed filters and rows in order."""
+    from graftline.operators.report import matches_to_json
+
+    return matches_to_json(live_matches(spark, root))
+
+
+def registry_matching_workload(spark: SparkSession, root: str) -> DataFrame:
+    """One row sizing the matching work: donors, recipients, compatible pairs, recipients with a donor."""
+    reg = Registry(spark, root)
+    return insights.matching_workload(reg.recipients_k(), reg.donors_k(), reg.bridge())

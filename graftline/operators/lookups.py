@@ -66,8 +66,10 @@ class Lookups:
     def key_map(self, kind: str) -> DataFrame:
         """(k, v): fold key to canonical spelling; the smallest spelling wins if two fold alike."""
         col = LOOKUP_OF[kind][1]
+        # A lookup is a handful of rows: aggregate it in one partition, with no shuffle.
         m = (
             self.table(kind)
+            .coalesce(1)
             .where(F.col(col).isNotNull())
             .select(fold_key(col).alias("k"), F.col(col).alias("v"))
             .groupBy("k")
@@ -78,7 +80,8 @@ class Lookups:
     def bridge(self) -> DataFrame:
         """Distinct (donor group key, recipient group key) pairs; a repeated pair counts once."""
         b = (
-            self.compatibility.where(
+            self.compatibility.coalesce(1)
+            .where(
                 F.col("donor_blood_group").isNotNull() & F.col("recipient_blood_group").isNotNull()
             )
             .select(

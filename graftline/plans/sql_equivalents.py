@@ -380,6 +380,15 @@ SELECT kind, arrival_seq, submitted_at, (epoch_us(before) - epoch_us(submitted_a
 FROM w WHERE submitted_at < before
 """
 
+REGISTRY_MATCHING_WORKLOAD = (
+    KEYED_REGISTRIES
+    + """
+SELECT (SELECT count(*) FROM dk) AS donors, (SELECT count(*) FROM rk) AS recipients,
+       (SELECT count(*) FROM pairs) AS compatible_pairs,
+       (SELECT count(DISTINCT recipient_id) FROM pairs) AS matched_recipients
+"""
+)
+
 # The seed generators: every column from the row number; cities sorted by code point.
 _SEED_CITIES = """
 WITH c AS (SELECT city, row_number() OVER (ORDER BY city) - 1 AS i, count(*) OVER () AS m
@@ -445,6 +454,7 @@ STATEMENTS = {
     "non_canonical_spellings": NON_CANONICAL_SPELLINGS,
     "audit_saved_matches": AUDIT_SAVED_MATCHES,
     "late_intake_rows": LATE_INTAKE_ROWS,
+    "registry_matching_workload": REGISTRY_MATCHING_WORKLOAD,
     "seed_donor_registry": SEED_DONOR_REGISTRY,
     "seed_recipient_registry": SEED_RECIPIENT_REGISTRY,
 }
