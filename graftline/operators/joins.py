@@ -14,6 +14,9 @@ MAX_LOOKUP_ROWS = 100_000
 MAX_CLASS_ROWS = 500_000
 
 
+_MEASURED: list[DataFrame] = []
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Cache ``df``, count it, and mark it for broadcast only when it has at most ``max_rows`` rows.
 
@@ -22,5 +25,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     broadcast it if its measured size turns out small).
     """
     df = df.cache()
+    _MEASURED.append(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def release_measured() -> None:
+    """Unpersist the tables cached for measuring; later actions on them recompute.
+
+    A long-running job (such as a stream's micro-batch handler) calls this once
+    its actions are done, so cached measurements do not pile up.
+    """
+    while _MEASURED:
+        _MEASURED.pop().unpersist()

@@ -3,10 +3,11 @@
 Raw forms are read as a file stream with their declared all-text schema. Each
 micro-batch is handled by ``foreachBatch`` with the batch code of
 ``graftline.plans``, and writes its output to its own folder,
-``<dest>/<table>/batch_id=<n>``, replacing it if the batch is replayed. A batch
-only looks at folders of *earlier* batches (to skip redelivered copies and to
-continue ids), so a replay after a failure or a restart from the checkpoint
-gives the same rows: no loss, no duplicates, and no state store is needed.
+``<dest>/<table>/batch_id=<n>``, replacing it if the batch is replayed.
+Redelivered copies are dropped by the stream's own deduplication state, and ids
+continue from per-batch high-water marks that a batch reads only for *earlier*
+batches, so a replay after a failure or a restart from the checkpoint gives the
+same rows: no loss and no duplicates.
 
 ``hourly_intake_counts`` is a stateful streaming aggregation instead: counts per
 (kind, hour) kept in the state store with no watermark, so a submission counts
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights, base_score, live_score
+from graftline.operators.joins import release_measured
 from graftline.operators.lookups import Lookups, keyed_donors, keyed_recipients
 from graftline.operators.ranking import class_first_donor, class_top_donors
 from graftline.operators.upsert import append_with_ids
 from graftline.plans.matching import attach_to_recipients
 from graftline.plans.registration import KINDS, FormKind, accepted_rows, rejected_rows, validate_forms
 from graftline.schemas import SCHEMAS
-from graftline.sources.tables import load_table, path_exists, _fs
+from graftline.session import work_dir
+from graftline.sources.tables import _fs, load_table, path_exists
 
 
 def read_intake_stream(spark: SparkSession, path: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,23 +60,49 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def _unseen(spark, batch: DataFrame, ledger: str, batch_id: int) -> DataFrame:
-    """Distinct submissions of this batch that no earlier batch has handled."""
-    batch = batch.dropDuplicates(["arrival_seq"])
-    seen = earlier_batches(spark, ledger, ["arrival_seq"], batch_id)
-    if seen is not None:
-        batch = batch.join(seen, "arrival_seq", "left_anti")
-    return batch
+class HighWater:
+    """The largest id handed out so far, continued across micro-batches and restarts.
 
+    The stream's starting point is the registry's largest id, read once when the
+    stream starts. Each batch records the largest id it assigned in its own tiny
+    folder; a batch reads only the marks of earlier batches, so a replayed batch
+    assigns the same ids and no batch rescans the registry or earlier output.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, registry: DataFrame, id_col: str):
+        self.spark, self.folder, self.id_col = spark, folder, id_col
+        self.start = registry.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("m")).first().m
+
+    def before(self, batch_id: int) -> DataFrame:
+        """One row holding the largest id assigned before ``batch_id``."""
+        marks = earlier_batches(self.spark, self.folder, ["m"], batch_id)
+        start = self.spark.range(1).select(F.lit(self.start).cast("bigint").alias("m"))
+        if marks is not None:
+            start = start.unionByName(marks)
+        return start.agg(F.max("m").alias(self.id_col))
+
+    def record(self, assigned: DataFrame, batch_id: int) -> None:
+        mark = assigned.agg(F.max(self.id_col).alias("m")).where(F.col("m").isNotNull())
+        _write_batch(mark, self.folder, batch_id)
 
-def _with_earlier_ids(spark, registry: DataFrame, accepted_folder: str, id_col: str, batch_id: int) -> DataFrame:
-    earlier = earlier_batches(spark, accepted_folder, [id_col], batch_id)
-    ids = registry.select(id_col)
-    return ids if earlier is None else ids.unionByName(earlier)
+
+def _deduplicated(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies across micro-batches with the stream's own state.
+
+    No watermark: a copy may land any time later, and the seen keys live in the
+    checkpointed state store, so a restart still recognises them.
+    """
+    return stream.dropDuplicates(["arrival_seq"])
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handler(batch, batch_id)
+        finally:
+            release_measured()
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -92,24 +121,27 @@ def registration_stream(
     form: FormKind = KINDS[kind]
     lookups = Lookups.load(spark, root)
     accepted_folder, rejected_folder = f"{dest}/{kind}s", f"{dest}/{kind}_quarantine"
+    ids = HighWater(spark, f"{dest}/_high_water/{kind}s", load_table(spark, root, f"{kind}s"), form.id_col)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(spark, batch, accepted_folder, batch_id)
-        rejected_seen = earlier_batches(spark, rejected_folder, ["arrival_seq"], batch_id)
-        if rejected_seen is not None:
-            fresh = fresh.join(rejected_seen, "arrival_seq", "left_anti")
-        validated = validate_forms(fresh, form, lookups, profile).cache()
-        ids = _with_earlier_ids(spark, load_table(spark, root, f"{kind}s"), accepted_folder, form.id_col, batch_id)
-        accepted = append_with_ids(accepted_rows(validated, form), ids, form.id_col, [F.col("arrival_seq")])
+        validated = validate_forms(batch, form, lookups, profile).cache()
+        accepted = append_with_ids(accepted_rows(validated, form), ids.before(batch_id), form.id_col, [F.col("arrival_seq")])
         cols = ["arrival_seq", form.id_col, "name", "age", "blood_group", form.registry_organ, "city", form.extra_field]
         _write_batch(accepted.select(*cols), accepted_folder, batch_id)
+        ids.record(spark.read.parquet(f"{accepted_folder}/batch_id={batch_id}"), batch_id)
         _write_batch(rejected_rows(validated), rejected_folder, batch_id)
         validated.unpersist()
 
-    stream = read_intake_stream(spark, intake, kind, max_files_per_trigger)
+    stream = _deduplicated(read_intake_stream(spark, intake, kind, max_files_per_trigger))
     return _start(stream, handle, f"{dest}/_checkpoints/register_{kind}s", available_now)
 
 
+def _class_table(df: DataFrame) -> DataFrame:
+    """Materialize a small per-class table once per stream start; batches reuse it."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def live_matches_stream(
     spark: SparkSession,
     intake: str,
@@ -120,29 +152,29 @@ def live_matches_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """For each newly accepted recipient form, its ``top_k`` best current donors, to ``<dest>/new_recipient_matches``."""
+    """For each newly accepted recipient form, its ``top_k`` best donors, to ``<dest>/new_recipient_matches``.
+
+    The donor registry is ranked once per class when the stream starts (the
+    donors as they stand then); every batch joins its new recipients to that
+    small table.
+    """
     form = KINDS["recipient"]
     lookups = Lookups.load(spark, root)
-    out_folder, ledger = f"{dest}/new_recipient_matches", f"{dest}/new_recipient_ledger"
+    out_folder = f"{dest}/new_recipient_matches"
+    donors_k = keyed_donors(load_table(spark, root, "donors"), lookups)
+    top = _class_table(class_top_donors(donors_k, lookups.bridge(), top_k, weights.exact_group))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(spark, batch, ledger, batch_id)
-        validated = validate_forms(fresh, form, lookups).cache()
-        accepted = accepted_rows(validated, form).withColumnRenamed("arrival_seq", "recipient_id")
-        keyed = keyed_recipients(accepted, lookups)
-        donors_k = keyed_donors(load_table(spark, root, "donors"), lookups)
-        top = class_top_donors(donors_k, lookups.bridge(), top_k, weights.exact_group)
-        rows = attach_to_recipients(keyed, top).select(
+        accepted = accepted_rows(validate_forms(batch, form, lookups), form).withColumnRenamed("arrival_seq", "recipient_id")
+        rows = attach_to_recipients(keyed_recipients(accepted, lookups), top).select(
             F.col("recipient_id").alias("arrival_seq"),
             "donor_id",
             live_score(F.col("urgency_level"), F.col("exact"), weights).alias("match_score"),
             (F.col("rank") == 1).cast("int").alias("is_best_match"),
         )
         _write_batch(rows, out_folder, batch_id)
-        _write_batch(validated.select("arrival_seq"), ledger, batch_id)
-        validated.unpersist()
 
-    stream = read_intake_stream(spark, intake, "recipient", max_files_per_trigger)
+    stream = _deduplicated(read_intake_stream(spark, intake, "recipient", max_files_per_trigger))
     return _start(stream, handle, f"{dest}/_checkpoints/new_recipient_matches", available_now)
 
 
@@ -166,38 +198,37 @@ def save_best_matches_stream(
     lookups = Lookups.load(spark, root)
     accepted_folder, rejected_folder = f"{dest}/recipients", f"{dest}/recipient_quarantine"
     saved_folder, picks_folder = f"{dest}/saved_matches_stream", f"{dest}/new_recipient_first_donor"
+    recipient_ids = HighWater(spark, f"{dest}/_high_water/recipients", load_table(spark, root, "recipients"), "recipient_id")
+    match_ids = HighWater(spark, f"{dest}/_high_water/saved_matches", load_table(spark, root, "saved_matches"), "match_id")
+    donors_k = keyed_donors(load_table(spark, root, "donors"), lookups)
+    first = _class_table(class_first_donor(donors_k, lookups.bridge()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(spark, batch, accepted_folder, batch_id)
-        rejected_seen = earlier_batches(spark, rejected_folder, ["arrival_seq"], batch_id)
-        if rejected_seen is not None:
-            fresh = fresh.join(rejected_seen, "arrival_seq", "left_anti")
-        validated = validate_forms(fresh, form, lookups).cache()
-        ids = _with_earlier_ids(spark, load_table(spark, root, "recipients"), accepted_folder, "recipient_id", batch_id)
-        registered = append_with_ids(accepted_rows(validated, form), ids, "recipient_id", [F.col("arrival_seq")])
+        validated = validate_forms(batch, form, lookups).cache()
+        registered = append_with_ids(
+            accepted_rows(validated, form), recipient_ids.before(batch_id), "recipient_id", [F.col("arrival_seq")]
+        )
         cols = ["arrival_seq", "recipient_id", "name", "age", "blood_group", "organ_needed", "city", "urgency_level"]
         _write_batch(registered.select(*cols), accepted_folder, batch_id)
         _write_batch(rejected_rows(validated), rejected_folder, batch_id)
         registered = spark.read.parquet(f"{accepted_folder}/batch_id={batch_id}")
-        donors_k = keyed_donors(load_table(spark, root, "donors"), lookups)
-        picks = attach_to_recipients(
-            keyed_recipients(registered, lookups), class_first_donor(donors_k, lookups.bridge())
-        ).select("arrival_seq", "recipient_id", "donor_id", base_score(F.col("urgency_level"), weights).alias("score"))
-        match_ids = load_table(spark, root, "saved_matches").select("match_id")
-        earlier = earlier_batches(spark, saved_folder, ["match_id"], batch_id)
-        if earlier is not None:
-            match_ids = match_ids.unionByName(earlier)
+        recipient_ids.record(registered, batch_id)
+        picks = attach_to_recipients(keyed_recipients(registered, lookups), first).select(
+            "arrival_seq", "recipient_id", "donor_id", base_score(F.col("urgency_level"), weights).alias("score")
+        )
+        now = F.date_trunc("second", F.current_timestamp()).alias("matched_at")
         inserted = append_with_ids(
-            picks.select("donor_id", "recipient_id", "score", F.date_trunc("second", F.current_timestamp()).alias("matched_at")),
-            match_ids,
+            picks.select("donor_id", "recipient_id", "score", now),
+            match_ids.before(batch_id),
             "match_id",
             [F.col("recipient_id"), F.col("donor_id")],
         )
         _write_batch(inserted.select("match_id", "donor_id", "recipient_id", "score", "matched_at"), saved_folder, batch_id)
+        match_ids.record(spark.read.parquet(f"{saved_folder}/batch_id={batch_id}"), batch_id)
         _write_batch(picks.select("arrival_seq", "donor_id", "score"), picks_folder, batch_id)
         validated.unpersist()
 
-    stream = read_intake_stream(spark, intake, "recipient", max_files_per_trigger)
+    stream = _deduplicated(read_intake_stream(spark, intake, "recipient", max_files_per_trigger))
     return _start(stream, handle, f"{dest}/_checkpoints/save_best_matches", available_now)
 
 
