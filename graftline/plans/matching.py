@@ -93,12 +93,16 @@ def live_matches(
     Filters apply first, then the shortlist (a recipient without donors keeps its
     slot), then the per-class ranking. With a shortlist, donors are first
     semi-joined to the shortlisted (organ, city) blocks through a broadcast of
-    the shortlist, whose size the limit bounds. Without one, the per-class top
-    list is measured and broadcast to the whole recipient table.
+    the shortlist, whose size the limit bounds; the shortlist is computed once
+    and reused. Without one, the per-class top list is measured and broadcast
+    to the whole recipient table.
     """
     chosen = filter_recipients(recipients_k, city, organ, recipient_blood)
     if recipient_limit is not None:
-        chosen = F.broadcast(most_urgent(chosen, recipient_limit))
+        # Materialized once (the limit bounds its size), so the recipient scan is
+        # not repeated for the donor pruning below.
+        needed = ["recipient_id", "name", "blood_group", "organ_needed", "city", "urgency_level", *CLASS, "bg_k"]
+        chosen = broadcast_if_small(most_urgent(chosen.select(*needed), recipient_limit), recipient_limit)
         donors_k = donors_k.join(chosen.select(*CLASS).distinct(), CLASS, "left_semi")
     top = class_top_donors(donors_k, bridge, top_k, weights.exact_group)
     if recipient_limit is not None:
