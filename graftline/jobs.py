@@ -99,7 +99,7 @@ def live_matches_per_city_all(spark: SparkSession, root: str, dest: str | None =
     path = f"{output_root(spark, dest)}/live_matches_by_city"
     out.write.mode("overwrite").partitionBy("city").parquet(path)
     cols = out.columns
-    return spark.read.parquet(path).select(*cols).orderBy(
+    return spark.read.schema(out.schema).parquet(path).select(*cols).orderBy(
         "city", F.col("urgency_level").desc(), F.col("match_score").desc(), "recipient_id", "donor_id"
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights, base_score
 from graftline.functions.text import name_key
+from graftline.functions.timeutil import utc_date
 from graftline.operators.joins import MAX_CLASS_ROWS, broadcast_if_small
 from graftline.operators.lookups import Lookups
 from graftline.operators.pairs import CLASS, compatible_supply, donor_class_counts, donor_side
@@ -230,7 +231,7 @@ def donor_reuse_saved(saved: DataFrame) -> DataFrame:
 
 
 def saved_matches_by_month(saved: DataFrame) -> DataFrame:
-    return saved.groupBy(F.trunc(F.to_date("matched_at"), "month").alias("month")).agg(
+    return saved.groupBy(F.trunc(utc_date(F.col("matched_at")), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("matches"), F.avg("score").alias("mean_score")
     )
 

@@ -155,7 +155,7 @@ SELECT r.recipient_id, r.name, r.blood_group, r.organ_needed, r.city, r.urgency_
        CASE WHEN EXISTS (SELECT 1 FROM dk d WHERE d.organ_k = r.organ_k AND d.city_k = r.city_k)
             THEN 'no_compatible_group' ELSE 'no_donor' END AS reason
 FROM rk r
-WHERE r.recipient_id NOT IN (SELECT recipient_id FROM pairs)
+WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.recipient_id = r.recipient_id)
 ORDER BY r.urgency_level DESC, r.recipient_id
 """
 )
@@ -189,8 +189,8 @@ STALE_SAVED_MATCHES = (
     KEYED_REGISTRIES
     + """
 SELECT s.match_id, s.donor_id, s.recipient_id,
-       CASE WHEN s.donor_id NOT IN (SELECT donor_id FROM dk)
-              OR s.recipient_id NOT IN (SELECT recipient_id FROM rk) THEN 'missing'
+       CASE WHEN NOT EXISTS (SELECT 1 FROM dk WHERE dk.donor_id = s.donor_id)
+              OR NOT EXISTS (SELECT 1 FROM rk WHERE rk.recipient_id = s.recipient_id) THEN 'missing'
             WHEN NOT EXISTS (SELECT 1 FROM pairs p
                              WHERE p.donor_id = s.donor_id AND p.recipient_id = s.recipient_id) THEN 'incompatible'
             ELSE 'superseded' END AS reason
@@ -362,9 +362,10 @@ SELECT DISTINCT * FROM (
             JOIN (SELECT donor_id, recipient_id FROM saved_matches GROUP BY 1, 2 HAVING count(*) > 1) d
             USING (donor_id, recipient_id)
   UNION ALL SELECT match_id, 'donor_id', 'foreign_key' FROM saved_matches
-            WHERE donor_id IS NOT NULL AND donor_id NOT IN (SELECT donor_id FROM donors)
+            WHERE donor_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM donors d WHERE d.donor_id = saved_matches.donor_id)
   UNION ALL SELECT match_id, 'recipient_id', 'foreign_key' FROM saved_matches
-            WHERE recipient_id IS NOT NULL AND recipient_id NOT IN (SELECT recipient_id FROM recipients)
+            WHERE recipient_id IS NOT NULL
+              AND NOT EXISTS (SELECT 1 FROM recipients r WHERE r.recipient_id = saved_matches.recipient_id)
 )
 """
 
@@ -458,3 +459,238 @@ STATEMENTS = {
     "seed_donor_registry": SEED_DONOR_REGISTRY,
     "seed_recipient_registry": SEED_RECIPIENT_REGISTRY,
 }
+
+
+SAVE_BEST_MATCHES = (
+    KEYED_REGISTRIES
+    + """
+, inc AS (SELECT f.recipient_id, f.donor_id, 100 + 10 * r.urgency_level AS score
+          FROM firsts f JOIN rk r USING (recipient_id)),
+kept AS (SELECT s.match_id, s.donor_id, s.recipient_id,
+                CASE WHEN i.recipient_id IS NOT NULL THEN i.score ELSE s.score END AS score,
+                CASE WHEN i.recipient_id IS NOT NULL THEN TIMESTAMPTZ '2027-01-01 00:00:00+00' ELSE s.matched_at END
+                    AS matched_at
+         FROM saved_matches s LEFT JOIN inc i USING (donor_id, recipient_id)),
+fresh AS (SELECT (SELECT coalesce(max(match_id), 0) FROM saved_matches)
+                 + row_number() OVER (ORDER BY i.recipient_id, i.donor_id) AS match_id,
+                 i.donor_id, i.recipient_id, i.score, TIMESTAMPTZ '2027-01-01 00:00:00+00' AS matched_at
+          FROM inc i
+          WHERE NOT EXISTS (SELECT 1 FROM saved_matches s WHERE s.donor_id = i.donor_id AND s.recipient_id = i.recipient_id))
+SELECT match_id, donor_id, recipient_id, CAST(score AS INTEGER) AS score, matched_at FROM kept
+UNION ALL
+SELECT match_id, donor_id, recipient_id, CAST(score AS INTEGER), matched_at FROM fresh
+"""
+)
+
+# The default compatibility pairs (same Rh sign only), as loaded into an existing table.
+_DEFAULT_PAIRS = """
+defaults(d, r) AS (VALUES ('O-', 'O-'), ('O-', 'A-'), ('O-', 'B-'), ('O-', 'AB-'), ('A-', 'A-'), ('A-', 'AB-'),
+                          ('B-', 'B-'), ('B-', 'AB-'), ('AB-', 'AB-'), ('O+', 'O+'), ('O+', 'A+'), ('O+', 'B+'),
+                          ('O+', 'AB+'), ('A+', 'A+'), ('A+', 'AB+'), ('B+', 'B+'), ('B+', 'AB+'), ('AB+', 'AB+'))
+"""
+
+LOAD_REFERENCE_LOOKUPS = (
+    "WITH"
+    + _DEFAULT_PAIRS
+    + """
+SELECT donor_blood_group, recipient_blood_group FROM blood_compatibility
+UNION ALL
+SELECT d, r FROM defaults
+WHERE NOT EXISTS (SELECT 1 FROM blood_compatibility c
+                  WHERE lower(strip_accents(trim(c.donor_blood_group))) = lower(d)
+                    AND lower(strip_accents(trim(c.recipient_blood_group))) = lower(r))
+"""
+)
+
+SEED_DATABASE_RUN = (
+    _SEED_CITIES
+    + ","
+    + _DEFAULT_PAIRS
+    + """
+, d AS (SELECT k AS donor_id, ['O-', 'O+', 'A-', 'A+', 'B-', 'B+', 'AB-', 'AB+'][k % 8 + 1] AS g,
+               ['Kidney', 'Liver', 'Heart', 'Lung', 'Pancreas'][k % 5 + 1] AS organ, c.city
+        FROM n JOIN c ON c.i = n.k % c.m),
+r AS (SELECT k AS recipient_id, ['O-', 'O+', 'A-', 'A+', 'B-', 'B+', 'AB-', 'AB+'][k % 8 + 1] AS g,
+             ['Kidney', 'Liver', 'Heart', 'Lung', 'Pancreas'][k % 5 + 1] AS organ, c.city, 1 + k % 5 AS urgency
+      FROM n JOIN c ON c.i = n.k % c.m),
+picks AS (SELECT r.recipient_id, min(d.donor_id) AS donor_id, any_value(100 + 10 * r.urgency) AS score
+          FROM r JOIN d ON d.organ = r.organ AND d.city = r.city
+          JOIN defaults b ON b.d = d.g AND b.r = r.g
+          GROUP BY r.recipient_id)
+SELECT row_number() OVER (ORDER BY recipient_id, donor_id) AS match_id, donor_id, recipient_id,
+       CAST(score AS INTEGER) AS score, TIMESTAMPTZ '2027-01-01 00:00:00+00' AS matched_at
+FROM picks
+"""
+)
+
+LIVE_MATCHES_REPORT = (
+    "SELECT recipient, recipient_blood, urgency, organ, city, donor, donor_blood, score, status FROM ("
+    + "SELECT recipient_name || ' (#' || recipient_id || ')' AS recipient, recipient_blood_group AS recipient_blood,"
+    + " urgency_level AS urgency, organ_needed AS organ, city, donor_name || ' (#' || donor_id || ')' AS donor,"
+    + " donor_blood_group AS donor_blood, match_score AS score,"
+    + " CASE WHEN is_best_match = 1 THEN 'Best match' ELSE 'Candidate' END AS status,"
+    + " urgency_level AS u, match_score AS s, recipient_id AS ri, donor_id AS di FROM ("
+    + LIVE_MATCHES
+    + ")) ORDER BY u DESC, s DESC, ri, di"
+)
+
+LIVE_MATCHES_PER_CITY_ALL = (
+    KEYED_REGISTRIES
+    + """
+, short AS (SELECT recipient_id FROM (
+              SELECT recipient_id, row_number() OVER (PARTITION BY city_k
+                                                      ORDER BY urgency_level DESC, recipient_id DESC) AS slot
+              FROM rk WHERE city_k IN (SELECT k FROM cty))
+            WHERE slot <= 80)
+SELECT city, recipient_id, recipient_name, recipient_blood AS recipient_blood_group, organ_needed, urgency_level,
+       donor_id, donor_name, donor_blood AS donor_blood_group, CAST(live_score AS INTEGER) AS match_score,
+       CAST(CASE WHEN rn = 1 THEN 1 ELSE 0 END AS INTEGER) AS is_best_match
+FROM live_ranked WHERE rn <= 3 AND recipient_id IN (SELECT recipient_id FROM short)
+ORDER BY city, urgency_level DESC, match_score DESC, recipient_id, donor_id
+"""
+)
+
+_KNOWN = """
+bgk AS (SELECT DISTINCT lower(strip_accents(trim(blood_group))) AS k FROM blood_groups),
+orgk AS (SELECT DISTINCT lower(strip_accents(trim(organ))) AS k FROM organ_types),
+ctyk AS (SELECT DISTINCT lower(strip_accents(trim(city))) AS k FROM cities)
+"""
+
+AUDIT_DONORS = (
+    "WITH"
+    + _KNOWN
+    + """
+SELECT DISTINCT * FROM (
+  SELECT donor_id, 'name' AS column_name, 'not_null' AS violation FROM donors WHERE name IS NULL
+  UNION ALL SELECT donor_id, 'age', 'not_null' FROM donors WHERE age IS NULL
+  UNION ALL SELECT donor_id, 'blood_group', 'not_null' FROM donors WHERE blood_group IS NULL
+  UNION ALL SELECT donor_id, 'organ', 'not_null' FROM donors WHERE organ IS NULL
+  UNION ALL SELECT donor_id, 'city', 'not_null' FROM donors WHERE city IS NULL
+  UNION ALL SELECT donor_id, 'age', 'range' FROM donors WHERE age < 0 OR age > 120
+  UNION ALL SELECT donor_id, 'name', 'length' FROM donors WHERE length(name) > 80
+  UNION ALL SELECT donor_id, 'contact', 'length' FROM donors WHERE length(contact) > 20
+  UNION ALL SELECT donor_id, 'blood_group', 'foreign_key' FROM donors
+            WHERE blood_group IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bgk WHERE bgk.k = lower(strip_accents(trim(blood_group))))
+  UNION ALL SELECT donor_id, 'organ', 'foreign_key' FROM donors
+            WHERE organ IS NOT NULL AND NOT EXISTS (SELECT 1 FROM orgk WHERE orgk.k = lower(strip_accents(trim(organ))))
+  UNION ALL SELECT donor_id, 'city', 'foreign_key' FROM donors
+            WHERE city IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ctyk WHERE ctyk.k = lower(strip_accents(trim(city))))
+  UNION ALL SELECT donor_id, 'donor_id', 'duplicate_key' FROM donors
+            WHERE donor_id IN (SELECT donor_id FROM donors GROUP BY 1 HAVING count(*) > 1)
+)
+"""
+)
+
+AUDIT_RECIPIENTS = (
+    "WITH"
+    + _KNOWN
+    + """
+SELECT DISTINCT * FROM (
+  SELECT recipient_id, 'recipient_id' AS column_name, 'not_null' AS violation FROM recipients WHERE recipient_id IS NULL
+  UNION ALL SELECT recipient_id, 'name', 'not_null' FROM recipients WHERE name IS NULL
+  UNION ALL SELECT recipient_id, 'age', 'not_null' FROM recipients WHERE age IS NULL
+  UNION ALL SELECT recipient_id, 'blood_group', 'not_null' FROM recipients WHERE blood_group IS NULL
+  UNION ALL SELECT recipient_id, 'organ_needed', 'not_null' FROM recipients WHERE organ_needed IS NULL
+  UNION ALL SELECT recipient_id, 'city', 'not_null' FROM recipients WHERE city IS NULL
+  UNION ALL SELECT recipient_id, 'urgency_level', 'not_null' FROM recipients WHERE urgency_level IS NULL
+  UNION ALL SELECT recipient_id, 'age', 'range' FROM recipients WHERE age < 0 OR age > 120
+  UNION ALL SELECT recipient_id, 'urgency_level', 'range' FROM recipients WHERE urgency_level < 1 OR urgency_level > 5
+  UNION ALL SELECT recipient_id, 'name', 'length' FROM recipients WHERE length(name) > 80
+  UNION ALL SELECT recipient_id, 'blood_group', 'foreign_key' FROM recipients
+            WHERE blood_group IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bgk WHERE bgk.k = lower(strip_accents(trim(blood_group))))
+  UNION ALL SELECT recipient_id, 'organ_needed', 'foreign_key' FROM recipients
+            WHERE organ_needed IS NOT NULL AND NOT EXISTS (SELECT 1 FROM orgk WHERE orgk.k = lower(strip_accents(trim(organ_needed))))
+  UNION ALL SELECT recipient_id, 'city', 'foreign_key' FROM recipients
+            WHERE city IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ctyk WHERE ctyk.k = lower(strip_accents(trim(city))))
+  UNION ALL SELECT recipient_id, 'recipient_id', 'duplicate_key' FROM recipients
+            WHERE recipient_id IN (SELECT recipient_id FROM recipients GROUP BY 1 HAVING count(*) > 1)
+)
+"""
+)
+
+AUDIT_LOOKUPS = (
+    "WITH"
+    + _KNOWN
+    + """
+, vals AS (SELECT 'blood_groups' AS t, blood_group AS v FROM blood_groups
+           UNION ALL SELECT 'organ_types', organ FROM organ_types
+           UNION ALL SELECT 'cities', city FROM cities)
+SELECT DISTINCT * FROM (
+  SELECT t AS table_name, v AS value, 'duplicate_key' AS violation FROM vals
+  WHERE v IS NOT NULL AND (t, lower(strip_accents(trim(v)))) IN (
+      SELECT (t, lower(strip_accents(trim(v)))) FROM vals WHERE v IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT t, v, 'not_null' FROM vals WHERE v IS NULL
+  UNION ALL SELECT 'blood_compatibility', donor_blood_group || '>' || recipient_blood_group, 'duplicate_key'
+            FROM blood_compatibility
+            WHERE (lower(strip_accents(trim(donor_blood_group))), lower(strip_accents(trim(recipient_blood_group)))) IN (
+                SELECT (lower(strip_accents(trim(donor_blood_group))), lower(strip_accents(trim(recipient_blood_group))))
+                FROM blood_compatibility GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'blood_compatibility', donor_blood_group, 'foreign_key' FROM blood_compatibility
+            WHERE donor_blood_group IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bgk WHERE bgk.k = lower(strip_accents(trim(donor_blood_group))))
+  UNION ALL SELECT 'blood_compatibility', recipient_blood_group, 'foreign_key' FROM blood_compatibility
+            WHERE recipient_blood_group IS NOT NULL
+              AND NOT EXISTS (SELECT 1 FROM bgk WHERE bgk.k = lower(strip_accents(trim(recipient_blood_group))))
+  UNION ALL SELECT 'blood_compatibility', donor_blood_group, 'not_null' FROM blood_compatibility
+            WHERE donor_blood_group IS NULL
+  UNION ALL SELECT 'blood_compatibility', recipient_blood_group, 'not_null' FROM blood_compatibility
+            WHERE recipient_blood_group IS NULL
+)
+"""
+)
+
+# Surrounding white space as Python's str.strip sees it, as an RE2 character class.
+_WS = "[\\t\\n\\x{0b}\\f\\r\\x{1c}-\\x{1f} \\x{85}\\p{Z}]"
+
+
+def _stripped(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _profile(kind: str, table: str, fields: list[str], lookup: dict[str, str]) -> str:
+    parts = []
+    for f in fields:
+        known = (
+            f"lower(strip_accents({_stripped(f)})) IN (SELECT k FROM {lookup[f]})" if f in lookup else "TRUE"
+        )
+        parts.append(
+            f"""SELECT '{kind}' AS kind, '{f}' AS field, count(*) AS submissions,
+       count(*) FILTER (WHERE {f} IS NULL) AS null_values,
+       count(*) FILTER (WHERE {f} IS NOT NULL AND {_stripped(f)} = '') AS blank_values,
+       count(*) FILTER (WHERE {f} IS NOT NULL AND {_stripped(f)} <> '' AND {_stripped(f)} <> {f}) AS padded_values,
+       count(*) FILTER (WHERE {f} IS NOT NULL AND {_stripped(f)} <> '' AND NOT ({known})) AS unknown_values
+FROM (SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY arrival_seq) = 1)"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+INTAKE_FIELD_PROFILE = (
+    "WITH"
+    + _KNOWN
+    + _profile(
+        "donor",
+        "donor_intake",
+        ["name", "age", "blood", "organ", "city", "contact"],
+        {"blood": "bgk", "organ": "orgk", "city": "ctyk"},
+    )
+    + "\nUNION ALL\n"
+    + _profile(
+        "recipient",
+        "recipient_intake",
+        ["name", "age", "blood", "organ_needed", "city", "urgency_level"],
+        {"blood": "bgk", "organ_needed": "orgk", "city": "ctyk"},
+    )
+)
+
+STATEMENTS.update(
+    {
+        "save_best_matches": SAVE_BEST_MATCHES,
+        "load_reference_lookups": LOAD_REFERENCE_LOOKUPS,
+        "seed_database_run": SEED_DATABASE_RUN,
+        "live_matches_report": LIVE_MATCHES_REPORT,
+        "live_matches_per_city_all": LIVE_MATCHES_PER_CITY_ALL,
+        "audit_donors": AUDIT_DONORS,
+        "audit_recipients": AUDIT_RECIPIENTS,
+        "audit_lookups": AUDIT_LOOKUPS,
+        "intake_field_profile": INTAKE_FIELD_PROFILE,
+    }
+)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights, base_score, live_score
+from graftline.functions.timeutil import utc_hour
 from graftline.operators.joins import release_measured
 from graftline.operators.lookups import Lookups, keyed_donors, keyed_recipients
 from graftline.operators.ranking import class_first_donor, class_top_donors
@@ -257,7 +258,7 @@ def hourly_intake_counts(
             v.select(
                 F.lit(kind).alias("kind"),
                 "arrival_seq",
-                F.date_trunc("hour", "submitted_at").alias("window_start"),
+                utc_hour(F.col("submitted_at")).alias("window_start"),
                 (F.size("reasons") == 0).cast("int").alias("accepted"),
             )
         )

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graftline import jobs
+from graftline.functions.timeutil import utc_hour
 from graftline.streaming.intake import all_batches, hourly_intake_counts, latest_batch, registration_stream
 
 
@@ -83,7 +84,7 @@ def test_stream_hourly_counts_count_late_rows(spark, data_dir, tmp_path):
     parts = []
     for kind in ("donor", "recipient"):
         v = jobs._validated(spark, root, kind)
-        parts.append(v.select(F.lit(kind).alias("kind"), F.date_trunc("hour", "submitted_at").alias("w"),
+        parts.append(v.select(F.lit(kind).alias("kind"), utc_hour(F.col("submitted_at")).alias("w"),
                               (F.size("reasons") == 0).cast("int").alias("a")))
     want = parts[0].unionByName(parts[1]).groupBy("kind", "w").agg(F.count(F.lit(1)), F.sum("a").cast("bigint"))
     assert got == sorted(map(tuple, want.collect()))

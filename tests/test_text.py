@@ -63,3 +63,20 @@ def test_fold_key_agrees_with_accent_insensitive_collation(spark, data_dir):
     assert pairs.where(F.col("a.c") != F.col("b.c")).count() == 0
     same_collation = keyed.alias("a").join(keyed.alias("b"), F.col("a.c") == F.col("b.c"))
     assert same_collation.where(F.col("a.k") != F.col("b.k")).count() == 0
+
+
+def test_utc_truncation_ignores_session_zone(spark):
+    import datetime as dt
+
+    from graftline.functions.timeutil import utc_date, utc_hour
+
+    instant = dt.datetime(2026, 1, 31, 23, 30, tzinfo=dt.timezone.utc)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([(instant,)], "t timestamp")
+        row = df.select(utc_date(F.col("t")).alias("d"), F.unix_seconds(utc_hour(F.col("t"))).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.d == dt.date(2026, 1, 31)
+    assert row.h == int(dt.datetime(2026, 1, 31, 23, tzinfo=dt.timezone.utc).timestamp())
