@@ -16,9 +16,6 @@ from graftline.operators.joins import MAX_LOOKUP_ROWS, broadcast_if_small
 from graftline.operators.lookups import Lookups, known
 from graftline.schemas import MAX_CONTACT, MAX_NAME
 
-VIOLATION_COLUMNS = ["column_name", "violation"]
-
-
 def _explode_checks(df: DataFrame, id_col: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
     """One row per (id, column, violation) whose condition holds."""
     structs = [
@@ -162,32 +159,41 @@ def audit_lookups(lookups: Lookups) -> DataFrame:
 
 
 def non_canonical_spellings(donors: DataFrame, recipients: DataFrame, lookups: Lookups) -> DataFrame:
-    """Stored key spellings that are not exactly a lookup value, with their canonical value and row count."""
+    """Stored key spellings that are not exactly a lookup value, with their canonical value and row count.
+
+    Each registry is scanned once: its three key columns become (column, value)
+    cells, counted map-side per distinct spelling, and only the few distinct
+    spellings meet the lookups.
+    """
     parts = []
     for table, df, cols in (
         ("donors", donors, {"blood_group": "blood", "organ": "organ", "city": "city"}),
         ("recipients", recipients, {"blood_group": "blood", "organ_needed": "organ", "city": "city"}),
     ):
+        cells = df.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("stored_value")) for c in cols])
+            ).alias("c")
+        ).select("c.*")
+        counted = (
+            cells.where(F.col("stored_value").isNotNull())
+            .groupBy("column_name", "stored_value")
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+        maps, exact = None, None
         for col, kind in cols.items():
-            counted = df.groupBy(F.col(col).alias("stored_value")).agg(F.count(F.lit(1)).alias("rows"))
-            m = lookups.key_map(kind)
-            lookup_values = broadcast_if_small(
-                lookups.table(kind).select(F.col(_lookup_col(kind)).alias("stored_value")).distinct(),
-                MAX_LOOKUP_ROWS,
-            )
-            parts.append(
-                counted.where(F.col("stored_value").isNotNull())
-                .join(lookup_values, "stored_value", "left_anti")
-                .withColumn("__k", fold_key("stored_value"))
-                .join(m.select(F.col("k").alias("__k"), F.col("v").alias("canonical_value")), "__k", "left")
-                .select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(col).alias("column_name"),
-                    "stored_value",
-                    "canonical_value",
-                    "rows",
-                )
+            m = lookups.key_map(kind).select(
+                F.lit(col).alias("column_name"), F.col("k").alias("__k"), F.col("v").alias("canonical_value")
             )
+            e = lookups.table(kind).select(F.lit(col).alias("column_name"), F.col(_lookup_col(kind)).alias("stored_value"))
+            maps = m if maps is None else maps.unionByName(m)
+            exact = e if exact is None else exact.unionByName(e)
+        parts.append(
+            counted.join(broadcast_if_small(exact.distinct(), MAX_LOOKUP_ROWS), ["column_name", "stored_value"], "left_anti")
+            .withColumn("__k", fold_key("stored_value"))
+            .join(broadcast_if_small(maps, MAX_LOOKUP_ROWS), ["column_name", "__k"], "left")
+            .select(F.lit(table).alias("table_name"), "column_name", "stored_value", "canonical_value", "rows")
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
