@@ -694,3 +694,104 @@ STATEMENTS.update(
         "intake_field_profile": INTAKE_FIELD_PROFILE,
     }
 )
+
+
+# Registration. Text is stripped of Python's white space (_WS above); digits of any
+# script become ASCII through the same rule-built table the Spark parser uses.
+def _registration(kind: str, profile: str = "schema") -> str:
+    from graftline.functions.text import _DIGITS_ANY, _DIGITS_ASCII
+    from graftline.schemas import PROFILES
+
+    lo, hi = PROFILES[profile][f"{kind}_age"]
+    ulo, uhi = PROFILES[profile]["urgency"]
+    table = f"{kind}_intake"
+    organ = "organ" if kind == "donor" else "organ_needed"
+
+    def clean(col: str) -> str:
+        return _stripped(f"coalesce({col}, '')")
+
+    def parsed(col: str, default: int) -> str:
+        t = f"translate({clean(col)}, '{_DIGITS_ANY}', '{_DIGITS_ASCII}')"
+        return (
+            f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(_[0-9]+)*') THEN coalesce("
+            f"TRY_CAST(replace({t}, '_', '') AS BIGINT), CASE WHEN starts_with({t}, '-') "
+            f"THEN -9223372036854775808 ELSE 9223372036854775807 END) ELSE {default} END"
+        )
+
+    extra = f"{clean('contact')} AS contact" if kind == "donor" else f"{parsed('urgency_level', 1)} AS urgency_v"
+    too_long = "length(name) > 80 OR length(contact) > 20" if kind == "donor" else "length(name) > 80"
+    out_of_range = f"age_v NOT BETWEEN {lo} AND {hi}"
+    if kind == "recipient":
+        out_of_range += f" OR urgency_v NOT BETWEEN {ulo} AND {uhi}"
+    return f"""
+WITH
+bg AS (SELECT lower(strip_accents(trim(blood_group))) AS k, min(blood_group) AS v
+       FROM blood_groups WHERE blood_group IS NOT NULL GROUP BY 1),
+org AS (SELECT lower(strip_accents(trim(organ))) AS k, min(organ) AS v
+        FROM organ_types WHERE organ IS NOT NULL GROUP BY 1),
+cty AS (SELECT lower(strip_accents(trim(city))) AS k, min(city) AS v
+        FROM cities WHERE city IS NOT NULL GROUP BY 1),
+raw AS (SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY arrival_seq) = 1),
+c AS (SELECT arrival_seq, {clean('name')} AS name, {parsed('age', 0)} AS age_v, {clean('blood')} AS blood,
+             {clean(organ)} AS organ_text, {clean('city')} AS city_text, {extra}
+      FROM raw),
+v AS (SELECT c.*, bg.v AS blood_group, org.v AS organ_c, cty.v AS city_c,
+             list_sort(list_filter([
+                 CASE WHEN name = '' OR blood = '' OR organ_text = '' OR city_text = '' THEN 'required' END,
+                 CASE WHEN {out_of_range} THEN 'range' END,
+                 CASE WHEN {too_long} THEN 'length' END,
+                 CASE WHEN (blood <> '' AND bg.v IS NULL) OR (organ_text <> '' AND org.v IS NULL)
+                        OR (city_text <> '' AND cty.v IS NULL) THEN 'foreign_key' END
+             ], lambda x: x IS NOT NULL)) AS reasons
+      FROM c
+      LEFT JOIN bg ON bg.k = lower(strip_accents(blood))
+      LEFT JOIN org ON org.k = lower(strip_accents(organ_text))
+      LEFT JOIN cty ON cty.k = lower(strip_accents(city_text)))
+"""
+
+
+def _accepted(kind: str, profile: str = "schema") -> str:
+    id_col, registry = f"{kind}_id", f"{kind}s"
+    organ = "organ" if kind == "donor" else "organ_needed"
+    extra = "contact" if kind == "donor" else "CAST(urgency_v AS INTEGER) AS urgency_level"
+    return (
+        _registration(kind, profile)
+        + f"""
+SELECT arrival_seq,
+       (SELECT coalesce(max({id_col}), 0) FROM {registry}) + row_number() OVER (ORDER BY arrival_seq) AS {id_col},
+       name, CAST(age_v AS INTEGER) AS age, blood_group, organ_c AS {organ}, city_c AS city, {extra}
+FROM v WHERE len(reasons) = 0
+"""
+    )
+
+
+def _rejected(kind: str) -> str:
+    return _registration(kind) + "SELECT arrival_seq, reasons FROM v WHERE len(reasons) > 0"
+
+
+REGISTER_DONORS = _accepted("donor")
+REGISTER_RECIPIENTS = _accepted("recipient")
+REGISTER_DONORS_FORM_PROFILE = _accepted("donor", "form")
+REGISTER_RECIPIENTS_FORM_PROFILE = _accepted("recipient", "form")
+DONOR_REGISTRATION_REJECTS = _rejected("donor")
+RECIPIENT_REGISTRATION_REJECTS = _rejected("recipient")
+REGISTRATION_REJECTION_SUMMARY = (
+    "SELECT kind, reason, count(*) AS submissions FROM ("
+    + "SELECT 'donor' AS kind, unnest(reasons) AS reason FROM ("
+    + DONOR_REGISTRATION_REJECTS
+    + ") UNION ALL SELECT 'recipient', unnest(reasons) FROM ("
+    + RECIPIENT_REGISTRATION_REJECTS
+    + ")) GROUP BY 1, 2"
+)
+
+STATEMENTS.update(
+    {
+        "register_donors": REGISTER_DONORS,
+        "register_recipients": REGISTER_RECIPIENTS,
+        "register_donors_form_profile": REGISTER_DONORS_FORM_PROFILE,
+        "register_recipients_form_profile": REGISTER_RECIPIENTS_FORM_PROFILE,
+        "donor_registration_rejects": DONOR_REGISTRATION_REJECTS,
+        "recipient_registration_rejects": RECIPIENT_REGISTRATION_REJECTS,
+        "registration_rejection_summary": REGISTRATION_REJECTION_SUMMARY,
+    }
+)
