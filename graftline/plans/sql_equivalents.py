@@ -698,7 +698,7 @@ STATEMENTS.update(
 
 # Registration. Text is stripped of Python's white space (_WS above); digits of any
 # script become ASCII through the same rule-built table the Spark parser uses.
-def _registration(kind: str, profile: str = "schema") -> str:
+def _registration(kind: str, profile: str = "schema", with_lookups: bool = True) -> str:
     from graftline.functions.text import _DIGITS_ANY, _DIGITS_ASCII
     from graftline.schemas import PROFILES
 
@@ -723,16 +723,17 @@ def _registration(kind: str, profile: str = "schema") -> str:
     out_of_range = f"age_v NOT BETWEEN {lo} AND {hi}"
     if kind == "recipient":
         out_of_range += f" OR urgency_v NOT BETWEEN {ulo} AND {uhi}"
-    return f"""
+    lookups = """
 WITH
 bg AS (SELECT lower(strip_accents(trim(blood_group))) AS k, min(blood_group) AS v
        FROM blood_groups WHERE blood_group IS NOT NULL GROUP BY 1),
 org AS (SELECT lower(strip_accents(trim(organ))) AS k, min(organ) AS v
         FROM organ_types WHERE organ IS NOT NULL GROUP BY 1),
 cty AS (SELECT lower(strip_accents(trim(city))) AS k, min(city) AS v
-        FROM cities WHERE city IS NOT NULL GROUP BY 1),
-raw AS (SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY arrival_seq) = 1),
-c AS (SELECT arrival_seq, {clean('name')} AS name, {parsed('age', 0)} AS age_v, {clean('blood')} AS blood,
+        FROM cities WHERE city IS NOT NULL GROUP BY 1)"""
+    return (lookups if with_lookups else "") + f"""
+, raw AS (SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY arrival_seq) = 1),
+c AS (SELECT arrival_seq, submitted_at, {clean('name')} AS name, {parsed('age', 0)} AS age_v, {clean('blood')} AS blood,
              {clean(organ)} AS organ_text, {clean('city')} AS city_text, {extra}
       FROM raw),
 v AS (SELECT c.*, bg.v AS blood_group, org.v AS organ_c, cty.v AS city_c,
@@ -795,3 +796,59 @@ STATEMENTS.update(
         "registration_rejection_summary": REGISTRATION_REJECTION_SUMMARY,
     }
 )
+
+
+# New recipient forms of a stream, as the batch registration accepts them, with keys.
+_NEW_RECIPIENTS = (
+    KEYED_REGISTRIES
+    + _registration("recipient", with_lookups=False)
+    + """
+, nr AS (SELECT arrival_seq, CAST(urgency_v AS INTEGER) AS urgency_level,
+                lower(strip_accents(blood)) AS bg_k, lower(strip_accents(organ_text)) AS organ_k,
+                lower(strip_accents(city_text)) AS city_k
+         FROM v WHERE len(reasons) = 0),
+npairs AS (SELECT nr.arrival_seq, nr.urgency_level, d.donor_id,
+                  CASE WHEN d.bg_k = nr.bg_k THEN 1 ELSE 0 END AS exact
+           FROM nr JOIN dk d ON d.organ_k = nr.organ_k AND d.city_k = nr.city_k
+           JOIN br ON br.gk = d.bg_k AND br.tk = nr.bg_k)
+"""
+)
+
+STREAM_LIVE_MATCHES_NEW_RECIPIENTS = (
+    _NEW_RECIPIENTS
+    + """
+SELECT arrival_seq, donor_id, CAST(score AS INTEGER) AS match_score,
+       CAST(CASE WHEN rn = 1 THEN 1 ELSE 0 END AS INTEGER) AS is_best_match
+FROM (SELECT *, 100 + 10 * urgency_level + 10 * exact AS score,
+             row_number() OVER (PARTITION BY arrival_seq ORDER BY 100 + 10 * urgency_level + 10 * exact DESC, donor_id) AS rn
+      FROM npairs)
+WHERE rn <= 3
+"""
+)
+
+STREAM_SAVE_BEST_MATCHES = (
+    _NEW_RECIPIENTS
+    + """
+SELECT arrival_seq, min(donor_id) AS donor_id, CAST(any_value(100 + 10 * urgency_level) AS INTEGER) AS score
+FROM npairs GROUP BY arrival_seq
+"""
+)
+
+STREAM_INTAKE_HOURLY_COUNTS = (
+    "SELECT kind, window_start, count(*) AS submissions, CAST(sum(accepted) AS BIGINT) AS accepted FROM ("
+    + "SELECT 'donor' AS kind, to_timestamp(floor(epoch(submitted_at) / 3600) * 3600) AS window_start,"
+    + " CASE WHEN len(reasons) = 0 THEN 1 ELSE 0 END AS accepted FROM ("
+    + _registration("donor")
+    + " SELECT * FROM v) UNION ALL SELECT 'recipient', to_timestamp(floor(epoch(submitted_at) / 3600) * 3600),"
+    + " CASE WHEN len(reasons) = 0 THEN 1 ELSE 0 END FROM ("
+    + _registration("recipient")
+    + " SELECT * FROM v)) GROUP BY 1, 2"
+)
+
+STATEMENTS_OF_STREAMS = {
+    "stream_register_donors": REGISTER_DONORS,
+    "stream_register_recipients": REGISTER_RECIPIENTS,
+    "stream_live_matches_new_recipients": STREAM_LIVE_MATCHES_NEW_RECIPIENTS,
+    "stream_save_best_matches": STREAM_SAVE_BEST_MATCHES,
+    "stream_intake_hourly_counts": STREAM_INTAKE_HOURLY_COUNTS,
+}

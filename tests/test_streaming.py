@@ -1,13 +1,16 @@
 """Streaming intake equals the batch jobs, across micro-batches, restarts and redelivered copies."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from graftline import jobs
 from graftline.functions.timeutil import utc_hour
+from graftline.plans.sql_equivalents import STATEMENTS_OF_STREAMS
 from graftline.streaming.intake import all_batches, hourly_intake_counts, latest_batch, registration_stream
+from tests.compare import diff, duckdb_over, spark_rows, sql_rows
 
 
 def _split_intake(spark, root, kind, folder, first_files):
@@ -88,3 +91,11 @@ def test_stream_hourly_counts_count_late_rows(spark, data_dir, tmp_path):
                               (F.size("reasons") == 0).cast("int").alias("a")))
     want = parts[0].unionByName(parts[1]).groupBy("kind", "w").agg(F.count(F.lit(1)), F.sum("a").cast("bigint"))
     assert got == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS_OF_STREAMS))
+def test_stream_job_equals_statement(spark, data_dir, name):
+    root = f"{data_dir}/sf0.001"
+    got = spark_rows(getattr(jobs, name)(spark, root))
+    want = sql_rows(duckdb_over(root), STATEMENTS_OF_STREAMS[name])
+    assert Counter(got) == Counter(want), diff(got, want)
