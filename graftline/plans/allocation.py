@@ -41,6 +41,22 @@ def _edges(bridge: DataFrame) -> list[tuple[str, str]]:
     return [(r.give_k, r.take_k) for r in rows]
 
 
+def _components(edges: list[tuple[str, str]]) -> dict[str, int]:
+    """Connected components of the compatibility graph: groups that can never compete for a donor are apart."""
+    parent: dict[str, str] = {}
+
+    def find(x: str) -> str:
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for give, take in edges:
+        parent[find(give)] = find(take)
+    roots = sorted({find(g) for g in parent})
+    return {g: roots.index(find(g)) for g in parent}
+
+
 def _max_flow(donors: dict[str, int], recipients: dict[str, int], edges: list[tuple[str, str]]) -> int:
     """Maximum number of recipients served, over group counts (Edmonds-Karp on the group graph)."""
     nodes = ["s", "t"] + [f"d:{g}" for g in donors] + [f"r:{g}" for g in recipients]
@@ -164,7 +180,13 @@ def greedy_allocation(
                 out_e.append(best[2])
         return pd.DataFrame({"recipient_id": out_r, "donor_id": out_d, "exact": out_e})
 
-    taken = rows.groupBy(*CLASS).applyInPandas(allocate, "recipient_id long, donor_id long, exact int")
+    # Recipients and donors of different components never compete, so each
+    # (organ, city, component) is allocated on its own; with the default rules the
+    # two Rh signs are separate components.
+    component = _components(edges)
+    comp_map = F.create_map(*[x for g, c in component.items() for x in (F.lit(g), F.lit(c))])
+    rows = rows.withColumn("__component", F.coalesce(comp_map[F.col("bg_k")], F.lit(-1)))
+    taken = rows.groupBy(*CLASS, "__component").applyInPandas(allocate, "recipient_id long, donor_id long, exact int")
     return taken.join(recipients_k.select("recipient_id", "urgency_level", *CLASS), "recipient_id").select(
         "recipient_id",
         "donor_id",
