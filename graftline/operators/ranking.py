@@ -9,7 +9,7 @@ donors plus ``k`` times recipients instead of quadratic in the block size.
 
 ``top_donors_per_recipient`` and ``first_donor_per_recipient`` are the general
 per-pair windows. They stay correct for scores that depend on both people and
-serve as the reference the class form is tested against.
+are what the class form is tested against.
 """
 
 from __future__ import annotations
