@@ -80,7 +80,19 @@ def test_audit_lookups_kinds(spark, broken):
     assert ("blood_compatibility", None, "not_null") in rows
 
 
-NEEDS_INTAKE = {"late_intake_rows", "intake_field_profile", "seed_database_run"}
+# Statements over the intake tables, which this registry does not have.
+NEEDS_INTAKE = {
+    "late_intake_rows",
+    "intake_field_profile",
+    "seed_database_run",
+    "register_donors",
+    "register_recipients",
+    "register_donors_form_profile",
+    "register_recipients_form_profile",
+    "donor_registration_rejects",
+    "recipient_registration_rejects",
+    "registration_rejection_summary",
+}
 
 
 @pytest.mark.parametrize("name", sorted(set(STATEMENTS) - NEEDS_INTAKE))
