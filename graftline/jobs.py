@@ -73,8 +73,8 @@ def live_matches_score_sort_bonus(spark: SparkSession, root: str, exact_bonus: i
 
 
 def live_top3_all_recipients(spark: SparkSession, root: str) -> DataFrame:
-    """The three best donors for every recipient: the live view with no shortlist."""
-    return _live(spark, root, recipient_limit=None)
+    """The three best donors for every recipient: the live view with no shortlist (and no global sort)."""
+    return _live(spark, root, recipient_limit=None, ordered=False)
 
 
 def live_best_donor_all_recipients(spark: SparkSession, root: str) -> DataFrame:

@@ -87,9 +87,13 @@ def live_matches(
     sort_by: str = "urgency",
     recipient_limit: int | None = 80,
     top_k: int = 3,
+    ordered: bool = True,
 ) -> DataFrame:
     """The live view: the ``top_k`` best donors for each of the ``recipient_limit`` most urgent recipients.
 
+    ``ordered=False`` skips the final global sort, for whole-registry runs whose
+    consumers do not need the result order.
+
     Filters apply first, then the shortlist (a recipient without donors keeps its
     slot), then the per-class ranking. With a shortlist, donors are first
     semi-joined to the shortlisted (organ, city) blocks through a broadcast of
@@ -109,7 +113,7 @@ def live_matches(
         joined = chosen.join(top, [*CLASS, "bg_k"])
     else:
         joined = attach_to_recipients(chosen, top)
-    return joined.select(
+    out = joined.select(
         "recipient_id",
         F.col("name").alias("recipient_name"),
         F.col("blood_group").alias("recipient_blood_group"),
@@ -121,7 +125,8 @@ def live_matches(
         F.col("donor_blood").alias("donor_blood_group"),
         live_score(F.col("urgency_level"), F.col("exact"), weights).alias("match_score"),
         (F.col("rank") == 1).cast("int").alias("is_best_match"),
-    ).orderBy(*match_order(sort_by))
+    )
+    return out.orderBy(*match_order(sort_by)) if ordered else out
 
 
 def live_best_donor(
