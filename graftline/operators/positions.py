@@ -4,8 +4,8 @@
 through one task, and ``partition by`` a crowded key does the same for that key.
 ``ordered_positions`` instead range-partitions on the full sort key (so a hot
 group spreads over many tasks), tags each row with its partition and its place
-in it, checkpoints that so the tagging is fixed, and adds per-partition
-offsets computed from a small table of counts.
+in it, writes that once to the shared work folder so the tagging is fixed, and
+adds per-partition offsets computed from a small table of counts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftline.operators.joins import MAX_CLASS_ROWS, broadcast_if_small
-from graftline.session import work_dir
+from graftline.session import materialize
 
 
 def ordered_positions(
@@ -28,15 +28,13 @@ def ordered_positions(
     ``order`` must be a total order within a group, such as one ending in a
     unique id, for positions to be deterministic.
     """
-    spark = df.sparkSession
-    work_dir(spark)
     group = list(group)
     tagged = (
         df.orderBy(*[F.col(g).asc() for g in group], *order)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    tagged = materialize(tagged)
     runs = tagged.groupBy("__part", *group).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__seq").alias("__first")
     )
@@ -62,8 +60,7 @@ def prefix_max(df: DataFrame, order: str, value: str, name: str = "prior_max") -
     and adds the maximum of all earlier partitions from a small per-partition
     table, so no single task sees the whole table. ``order`` must be unique.
     """
-    work_dir(df.sparkSession)
-    tagged = df.orderBy(order).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    tagged = materialize(df.orderBy(order).withColumn("__part", F.spark_partition_id()))
     inside = Window.partitionBy("__part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     parts = tagged.groupBy("__part").agg(F.max(value).alias("__pmax"))
     earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

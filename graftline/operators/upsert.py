@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftline.operators.positions import ordered_positions
+from graftline.session import materialize
 from graftline.sources.tables import max_id
 
 MATCH_COLUMNS = ["match_id", "donor_id", "recipient_id", "score", "matched_at"]
@@ -35,7 +36,8 @@ def upsert_matches(existing: DataFrame, incoming: DataFrame, as_of: dt.datetime
     """
     stamp = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
     inc = incoming.select("donor_id", "recipient_id", F.col("score").alias("__score"), F.lit(True).alias("__new"))
-    merged = existing.join(inc, ["donor_id", "recipient_id"], "full_outer")
+    # Both the kept and the inserted rows come from this join: materialize it once.
+    merged = materialize(existing.join(inc, ["donor_id", "recipient_id"], "full_outer"))
     kept = merged.where(F.col("match_id").isNotNull()).select(
         "match_id",
         "donor_id",

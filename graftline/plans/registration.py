@@ -25,6 +25,7 @@ from graftline.functions.text import clean_text, fold_key, parse_form_int
 from graftline.operators.lookups import Lookups
 from graftline.operators.upsert import append_with_ids
 from graftline.schemas import MAX_CONTACT, MAX_NAME, PROFILES
+from graftline.session import materialize
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,8 @@ def register(
     New ids follow the registry's largest id, in ``arrival_seq`` order among the
     accepted submissions.
     """
-    validated = validate_forms(raw, form, lookups, profile)
+    # Accepted and rejected rows both come from one validation: materialize it once.
+    validated = materialize(validate_forms(raw, form, lookups, profile))
     accepted = append_with_ids(accepted_rows(validated, form), registry, form.id_col, [F.col("arrival_seq")])
     cols = ["arrival_seq", form.id_col, "name", "age", "blood_group", form.registry_organ, "city", form.extra_field]
     return accepted.select(*cols), rejected_rows(validated)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +43,17 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="graftline-"))
     return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Write ``df`` once as Parquet in the shared work folder and return it read back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the plan once (an
+    eager reliable checkpoint computes it twice: once to count, once to save)
+    and stores columnar files. Use it where a result feeds several branches or
+    where nondeterministic tags (partition ids, row positions) must stay fixed.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -31,7 +31,7 @@ from graftline.operators.upsert import append_with_ids
 from graftline.plans.matching import attach_to_recipients
 from graftline.plans.registration import KINDS, FormKind, accepted_rows, rejected_rows, validate_forms
 from graftline.schemas import SCHEMAS
-from graftline.session import work_dir
+from graftline.session import materialize
 from graftline.sources.tables import _fs, load_table, path_exists
 
 
@@ -139,8 +139,7 @@ def registration_stream(
 
 def _class_table(df: DataFrame) -> DataFrame:
     """Materialize a small per-class table once per stream start; batches reuse it."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def live_matches_stream(
