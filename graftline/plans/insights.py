@@ -15,7 +15,7 @@ from graftline.functions.text import name_key
 from graftline.functions.timeutil import utc_date
 from graftline.operators.joins import MAX_CLASS_ROWS, broadcast_if_small
 from graftline.operators.lookups import Lookups
-from graftline.operators.pairs import CLASS, compatible_supply, donor_class_counts, donor_side
+from graftline.operators.pairs import CLASS, compatible_supply
 from graftline.operators.positions import ordered_positions
 from graftline.operators.ranking import class_first_donor, class_live_best_donor, most_urgent
 from graftline.plans.matching import attach_to_recipients

@@ -7,7 +7,6 @@ changes nothing. Keys compare ignoring case and accents.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from graftline.functions.text import fold_key
 from graftline.operators.joins import MAX_LOOKUP_ROWS, broadcast_if_small
