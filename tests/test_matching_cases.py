@@ -173,3 +173,13 @@ def test_canonical_registry_keeps_pairs(spark, dirty_registry, tmp_path):
     before = matching.basic_matches(r_k, keyed_donors(jobs.Registry(spark, dirty_registry).table("donors"), lookups), lookups.bridge())
     after = matching.basic_matches(r_k, keyed_donors(canon, lookups), lookups.bridge())
     assert [tuple(r) for r in before.collect()] == [tuple(r) for r in after.collect()]
+
+
+def test_per_city_view_writes_one_folder_per_city(spark, registry, tmp_path):
+    import os
+
+    out = jobs.live_matches_per_city_all(spark, registry, dest=str(tmp_path))
+    cities = {r.city for r in out.collect()}
+    folders = {f.split("=", 1)[1] for f in os.listdir(tmp_path / "live_matches_by_city") if f.startswith("city=")}
+    assert cities == folders == {"Delhi"}
+    assert [(r.recipient_id, r.donor_id) for r in out.collect()] == [(2, 2), (2, 1), (3, 5), (1, 4), (1, 1), (1, 2), (6, 1)]
