@@ -7,7 +7,12 @@ the probability of a word is the same wherever it stands. So the corpus is reduc
 distinct words, which trains the tree and is scored once, and documents look their words up.
 
 Context bytes are told apart down to 62, 30 and 14 most frequent bytes at depth 1, 2 and 3. That
-bounds the tree at 32,768 leaves whatever the size of the corpus.
+bounds this part of the tree at 32,768 leaves whatever the size of the corpus.
+
+Below it lies the deepest context, the whole beginning of the word. Its estimates along a word
+multiply to the word's own share of the corpus, so they are kept in the table of words. Each word
+leaves part of one count to the shallower contexts. These therefore count every distinct word once,
+which is also what tells most about words not seen before.
 """
 
 from __future__ import annotations
@@ -124,25 +129,24 @@ class ContextTree:
 
 
 def train(words: DataFrame, texts: int) -> ContextTree:
-    """Fit a tree to counted words from ``texts`` documents. What reaches the driver is bounded."""
+    """Fit a tree to the distinct words of ``texts`` documents. What reaches the driver is bounded."""
 
     def count(rank: np.ndarray | None):
         def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                codes, place, owner = _symbols(batch["word"].tolist())
+                codes, place, _ = _symbols(batch["word"].tolist())
                 cells = codes if rank is None else _cells(codes, place, rank)
                 found, which = np.unique(cells, return_inverse=True)
-                n = np.bincount(which, batch["n"].to_numpy(float)[owner], minlength=len(found))
-                yield pd.DataFrame({"cell": found.astype(np.int64), "n": n})
+                yield pd.DataFrame({"cell": found.astype(np.int64), "n": np.bincount(which, minlength=len(found))})
 
-        return words.where("n > 0").mapInPandas(rows, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        return words.where("n > 0").mapInPandas(rows, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
 
     frequency = np.zeros(256)
     common = count(None)
     frequency[common["cell"].to_numpy(int)] = common["n"]
     rank = np.argsort(np.argsort(-frequency, kind="stable"), kind="stable")
     cells = count(rank)
-    return ContextTree(rank, np.append(cells["cell"].to_numpy(int), TEXT_END), np.append(cells["n"].to_numpy(float), texts))
+    return ContextTree(rank, np.append(cells["cell"].to_numpy(int), TEXT_END), np.append(cells["n"].to_numpy(float), min(texts, 1)))
 
 
 def _head(words: DataFrame) -> pd.DataFrame:
@@ -178,10 +182,17 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
         return pd.Series(tree.value.score(words.tolist()))
 
     words = materialize(counted.select("hash", "n", word_score("word").alias("score")))
-    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
+    size = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+        F.count_if(F.col("n") > 0).alias("v"),
+        F.count_if(F.col("n") == 1).alias("once"),
+        F.count_if(F.col("n") == 2).alias("twice"),
+    ).first()
     total, kinds = size["n"] + ends, size["v"] + (ends > 0)
+    left = size["once"] / (size["once"] + 2 * size["twice"]) if size["once"] and size["twice"] else 0.5
+    words = words.withColumn("score", _with_own_share(F.col("n"), F.col("score"), left, total, kinds))
     head = spark.sparkContext.broadcast(_head(words))
-    text_end = tree.value.text_end
+    text_end = _with_own_share(F.lit(ends), F.lit(tree.value.text_end), left, total, kinds)
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = head.value
@@ -201,7 +212,7 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
         F.sum(F.col("times") * F.col("score")).alias("more_score"),
     )
     or_none = lambda name: F.coalesce(F.col(name), F.lit(0))
-    score = F.col("found.score") + or_none("more_score") + F.lit(text_end)
+    score = F.col("found.score") + or_none("more_score") + text_end
     n_tokens = F.col("n_words") + 1
     return found.alias("found").join(rest, "row", "left").select(
         F.col("key").alias(key),
@@ -214,6 +225,13 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
     )
 
 
+def _with_own_share(n: Column, score: Column, left: float, total: int, kinds: int) -> Column:
+    """Join a word's own share of ``total`` tokens with its log10 probability in shallower contexts."""
+    if not total:
+        return score
+    return F.log10(F.greatest(n - left, F.lit(0.0)) / total + left * kinds / total * F.pow(F.lit(10.0), score))
+
+
 def _look_up(head: pd.DataFrame, words: Words, rows: pd.DataFrame) -> pd.DataFrame:
     """Sums over the frequent words of each text, and its other words with their counts."""
     at = find(head["hash"].to_numpy(), words.hashes.view(np.int64))
