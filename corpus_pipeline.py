@@ -27,16 +27,24 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near duplicates, and one row of it."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.groupBy("component_id").agg(F.lit(True).alias("__kept")).withColumnRenamed("component_id", "doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    """Keep the document of smallest id in each group of near duplicates, and one row of it.
+
+    Only ids are grouped. The few to drop are written first, so that texts are shuffled only when
+    that table is too large to broadcast.
+    """
+    rows = simhash.near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+    other = materialize(rows.where("doc_id != first or n > 1"))
+    kept = docs.join(other, "doc_id", "left_anti").select(*docs.columns)
+    repeated = materialize(other.where("doc_id = first").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the folder's ``benchmark``."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontaminate.find_passages(docs, benchmark).select("doc_id").distinct()
+    found = materialize(decontaminate.find_passages(docs, benchmark).select("doc_id").distinct())
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 

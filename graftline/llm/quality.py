@@ -128,9 +128,10 @@ def host_verdicts(measured: DataFrame, host: str, max_rate: float = MAX_HOST_RAT
 def judge(measured: DataFrame, host: str = "source", max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """Add ``kept``: false for failed documents and for those of hosts that mostly fail.
 
-    ``measured`` is read twice, so pass a written table. Documents without a host stand alone.
+    ``measured`` is computed twice, unless it is a written table. Documents without a host stand
+    alone. The verdicts are written first, so the join is planned by their true size.
     """
-    hosts = host_verdicts(measured, host, max_rate).select(F.col(host).alias("__host"), "host_kept")
+    hosts = materialize(host_verdicts(measured, host, max_rate).select(F.col(host).alias("__host"), "host_kept"))
     joined = measured.join(hosts, F.col(host) == F.col("__host"), "left")
     return joined.withColumn("kept", ~F.col("base_failed") & F.coalesce("host_kept", F.lit(True))).drop("__host", "host_kept")
 
@@ -142,7 +143,10 @@ def quality_report(docs: DataFrame, key: str = "doc_id", text: str = "text", hos
 
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """The rows of ``docs`` that pass, with their columns. Texts are measured once."""
-    flagged = docs.withColumn("__doc", F.struct(*docs.columns))
-    measured = materialize(with_measures(flagged, text).select("__doc", F.col(f"__doc.{host}").alias("__from"), "base_failed"))
-    return judge(measured, "__from").where("kept").select("__doc.*")
+    """The rows of ``docs`` that pass, with their columns.
+
+    Texts are measured once for the hosts and again for the verdicts, which costs less than to
+    write or shuffle them.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("__doc"), F.col(text).alias("__text"), F.col(host).alias("__from"))
+    return judge(with_measures(rows, "__text"), "__from").where("kept").select("__doc.*")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftline.llm.words import Words, find, letter_runs, mix, number_words, pieces
+from graftline.session import materialize
 
 WINDOW, STRIDE = 40, 32
 HIDDEN, VECTOR, INPUTS = 8, 2, 6
@@ -268,11 +269,14 @@ def _threshold(worst: np.ndarray, toxic: np.ndarray) -> float:
 def training_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> tuple[list[str], np.ndarray]:
     """Up to about 1,500 toxic and 3,000 clean whole texts, chosen by a hash of ``key``."""
     marked = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("__label"))
-    rows = docs.where(F.col(text).isNotNull()).select(key, text).join(marked, key)
+    marked = marked.join(docs.where(F.col(text).isNotNull()).select(key).distinct(), key, "left_semi")
+    marked = materialize(marked)
     size = {r["__label"]: r["count"] for r in marked.groupBy("__label").count().collect()}
     share = F.when(F.col("__label") == 1, SAMPLE_TOXIC / max(size.get(1, 0), 1)).otherwise(SAMPLE_CLEAN / max(size.get(0, 0), 1))
     draw = F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1_000_000
-    found = sorted(tuple(r) for r in rows.where(draw < share).select(key, text, "__label").collect())
+    chosen = materialize(marked.where(draw < share))
+    rows = docs.where(F.col(text).isNotNull()).select(key, text).join(chosen, key)
+    found = sorted(tuple(r) for r in rows.select(key, text, "__label").collect())
     return [r[1] for r in found], np.array([r[2] == 1 for r in found], bool)
 
 
