@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights
 from graftline.operators.lookups import Lookups, keyed_donors, keyed_recipients
 from graftline.plans import audit, insights, matching
-from graftline.sources.tables import append_rows, load_table, output_root, write_version
+from graftline.sources.tables import append_rows, appended_rows, load_both, load_table, output_root, write_version
 
 UTC = dt.timezone.utc
 # The fixed time a batch upsert stamps on the matches it writes.
@@ -25,15 +25,21 @@ DEFAULT_AS_OF = dt.datetime(2027, 1, 1, tzinfo=UTC)
 
 
 class Registry:
-    """The tables of one registry folder, with lookups and keyed registries built once."""
+    """The tables of one registry folder, with lookups and keyed registries built once.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``tables`` holds DataFrames to use instead of the folder's tables of those names,
+    such as registries read from a database.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self.lookups = Lookups.load(spark, root)
+        self.tables = tables or {}
+        names = ("blood_groups", "organ_types", "cities", "blood_compatibility")
+        self.lookups = Lookups(*map(self.table, names))
 
     def table(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.root, name)
+        return self.tables[name] if name in self.tables else load_table(self.spark, self.root, name)
 
     def donors_k(self) -> DataFrame:
         return keyed_donors(self.table("donors"), self.lookups)
@@ -50,9 +56,11 @@ def _live(spark: SparkSession, root: str, weights: Weights = DEFAULT_WEIGHTS, **
     return matching.live_matches(reg.recipients_k(), reg.donors_k(), reg.bridge(), weights, **kwargs)
 
 
-def live_matches(spark: SparkSession, root: str) -> DataFrame:
-    """The three best donors for each of the 80 most urgent recipients (default parameters)."""
-    return _live(spark, root)
+def live_matches(
+    spark: SparkSession, root: str, city: str = "", organ: str = "", recipient_blood: str = "", sort_by: str = "urgency"
+) -> DataFrame:
+    """The three best donors for each of the 80 most urgent recipients, filtered and sorted as asked."""
+    return _live(spark, root, city=city, organ=organ, recipient_blood=recipient_blood, sort_by=sort_by)
 
 
 def live_matches_by_city(spark: SparkSession, root: str, city: str = "  VARNHOLT\t") -> DataFrame:
@@ -324,15 +332,14 @@ def _register(spark, root, kind: str, profile: str = "schema", dest: str | None
 
     form = KINDS[kind]
     reg = Registry(spark, root)
-    accepted, rejected = register(reg.table(f"{kind}_intake"), reg.table(f"{kind}s"), form, reg.lookups, profile)
+    out = output_root(spark, dest)
+    existing = load_both(spark, root, out, f"{kind}s")
+    accepted, rejected = register(reg.table(f"{kind}_intake"), existing, form, reg.lookups, profile)
     if not write:
         return accepted, rejected
-    out = output_root(spark, dest)
-    # The ids were fixed when ranking checkpointed the accepted rows; persist once, write twice.
-    accepted = write_version(accepted, out, f"registered_{kind}s")
-    append_rows(accepted.drop("arrival_seq"), out, f"{kind}s")
+    # Appending is the last step, so a failure leaves nobody registered.
     write_version(rejected, out, f"{kind}_quarantine")
-    return accepted, rejected
+    return append_rows(accepted, out, f"{kind}s"), rejected
 
 
 def register_donors(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
@@ -467,20 +474,20 @@ def _run_stream(start) -> None:
 
 def stream_register_donors(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Donor registration run as a stream over the whole intake; returns every accepted row written."""
-    from graftline.streaming.intake import all_batches, registration_stream
+    from graftline.streaming.intake import registration_stream
 
     out = output_root(spark, dest)
     _run_stream(lambda: registration_stream(spark, f"{root}/donor_intake.parquet", root, out, "donor"))
-    return all_batches(spark, f"{out}/donors")
+    return appended_rows(spark, out, "donors")
 
 
 def stream_register_recipients(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Recipient registration run as a stream over the whole intake; returns every accepted row written."""
-    from graftline.streaming.intake import all_batches, registration_stream
+    from graftline.streaming.intake import registration_stream
 
     out = output_root(spark, dest)
     _run_stream(lambda: registration_stream(spark, f"{root}/recipient_intake.parquet", root, out, "recipient"))
-    return all_batches(spark, f"{out}/recipients")
+    return appended_rows(spark, out, "recipients")
 
 
 def stream_live_matches_new_recipients(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
@@ -534,11 +541,14 @@ def max_served_recipients(spark: SparkSession, root: str) -> DataFrame:
     return solve(reg.recipients_k(), reg.donors_k(), reg.bridge())
 
 
-def live_matches_json(spark: SparkSession, root: str) -> DataFrame:
-    """The default live view as one JSON result document: status, count, echoed filters and rows in order."""
+def live_matches_json(
+    spark: SparkSession, root: str, city: str = "", organ: str = "", recipient_blood: str = "", sort_by: str = "urgency"
+) -> DataFrame:
+    """The live view as one JSON result document: status, count, echoed filters and rows in order."""
     from graftline.operators.report import matches_to_json
 
-    return matches_to_json(live_matches(spark, root))
+    asked = {"city": city, "organ": organ, "recipient_blood": recipient_blood, "sort_by": sort_by}
+    return matches_to_json(live_matches(spark, root, **asked), **asked)
 
 
 def registry_matching_workload(spark: SparkSession, root: str) -> DataFrame:

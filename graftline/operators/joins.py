@@ -5,36 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graftline.session import write_once
+
 # Lookup tables (blood groups, organs, cities, compatibility) are tiny and never
 # grow with the registries; this bound only guards against a misconfigured one.
 MAX_LOOKUP_ROWS = 100_000
 
-# Per-class tables (one row per organ, city and blood group, times k) are bounded
-# by the lookups' product; beyond this many rows they are joined with a shuffle.
-MAX_CLASS_ROWS = 500_000
-
-
-_MEASURED: list[DataFrame] = []
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Cache ``df``, count it, and mark it for broadcast only when it has at most ``max_rows`` rows.
-
-    The count is the proof of size: a larger table is returned unmarked so the
-    planner falls back to a shuffle join (and adaptive execution may still
-    broadcast it if its measured size turns out small).
-    """
-    df = df.cache()
-    _MEASURED.append(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# Parquet bytes up to which a written table is broadcast. Unpacked it takes a few times as much.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def release_measured() -> None:
-    """Unpersist the tables cached for measuring; later actions on them recompute.
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Write ``df`` once, and mark it for broadcast when its files take at most ``max_bytes``.
 
-    A long-running job (such as a stream's micro-batch handler) calls this once
-    its actions are done, so cached measurements do not pile up.
+    A larger table is returned unmarked, so the planner joins it with a shuffle.
+    Every call computes ``df`` afresh, so rows added since the last call count.
     """
-    while _MEASURED:
-        _MEASURED.pop().unpersist()
+    written, size = write_once(df)
+    return F.broadcast(written) if size <= max_bytes else written

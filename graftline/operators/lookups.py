@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graftline.functions.text import fold_key
+from graftline.functions.text import fold_key, strip_ws
 from graftline.operators.joins import MAX_LOOKUP_ROWS
 from graftline.sources.tables import load_table
 
@@ -114,10 +114,13 @@ def resolve(df: DataFrame, columns: dict[str, str], lookups: Lookups, key_names:
 
 
 def known(df: DataFrame, column: str, kind: str, lookups: Lookups, flag: str) -> DataFrame:
-    """Add a boolean ``flag``: does ``column`` equal a lookup value ignoring case, accents and padding?"""
+    """Add a boolean ``flag``: does ``column`` equal a lookup value ignoring case and accents?
+
+    White space counts here, unlike in ``resolve``.
+    """
     m = lookups.key_map(kind).select(F.col("k").alias("__k"), F.lit(True).alias(flag))
     return (
-        df.withColumn("__k", fold_key(column))
+        df.withColumn("__k", F.when(F.col(column) == strip_ws(F.col(column)), fold_key(column)))
         .join(m, "__k", "left")
         .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
         .drop("__k")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graftline.operators.joins import MAX_CLASS_ROWS, broadcast_if_small
+from graftline.operators.joins import broadcast_if_small
 
 CLASS = ["organ_k", "city_k"]
 
@@ -29,38 +29,32 @@ def donor_side(donors_k: DataFrame, bridge: DataFrame) -> DataFrame:
     )
 
 
-# A crowded (organ, city, blood group) class makes a quadratic number of pairs.
-# Classes expected to make more than this many pairs are split over several tasks.
-PAIRS_PER_TASK = 500_000
-MAX_SPLIT = 1024
+# A crowded (organ, city, blood group) class makes a quadratic number of pairs. Both its sides are
+# cut into blocks of about this many rows, and every two blocks meet in a task of their own.
+BLOCK_ROWS = 700
 
 
-def class_splits(recipients_k: DataFrame, donor_rows: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
-    """(organ_k, city_k, bg_k, __splits) for recipient classes expected to make too many pairs.
-
-    Expected pairs of a class = its recipients x the donors that may give to it;
-    both are map-side combined counts, so this table is small (one row per
-    crowded class) and is measured before it is broadcast.
-    """
-    r = recipients_k.groupBy(*CLASS, "bg_k").agg(F.count(F.lit(1)).alias("__r"))
-    d = donor_rows.groupBy(*CLASS, "bg_k").agg(F.count(F.lit(1)).alias("__d"))
-    splits = F.least(F.lit(MAX_SPLIT), F.ceil(F.col("__r") * F.col("__d") / F.lit(pairs_per_task))).cast("int")
-    return r.join(d, [*CLASS, "bg_k"]).select(*CLASS, "bg_k", splits.alias("__splits")).where(F.col("__splits") > 1)
+def class_splits(rows: DataFrame, block_rows: int, name: str) -> DataFrame:
+    """(organ_k, city_k, bg_k, ``name``): the number of blocks of each class that needs several."""
+    counts = rows.groupBy(*CLASS, "bg_k").agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") > block_rows).select(
+        *CLASS, "bg_k", F.ceil(F.col("__n") / F.lit(block_rows)).cast("int").alias(name)
+    )
 
 
 def compatible_pairs(
-    recipients_k: DataFrame, donors_k: DataFrame, bridge: DataFrame, pairs_per_task: int = PAIRS_PER_TASK
+    recipients_k: DataFrame, donors_k: DataFrame, bridge: DataFrame, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Every compatible (recipient, donor) pair with both sides' columns.
 
     Recipient columns keep their names; donor columns are ``donor_name``,
     ``donor_blood``, plus ``exact`` (1 when both groups are identical).
 
-    The listing is quadratic within a class by definition. To keep one crowded
-    class from landing in one task, its recipients are spread over ``__splits``
-    buckets by a hash of the id and its donors are copied into every bucket; the
-    join key gains the bucket, so the class's pairs come out of many tasks. Only
-    crowded classes are split, and only their donors are copied.
+    The listing is quadratic within a class by definition. To keep a crowded class
+    from landing in one task, recipients and donors are cut into blocks by a hash of
+    the id, and each is copied once for every block of the other side. A block meets
+    another in one task, whatever the size of the class, and the copies stay fewer
+    than the pairs by the size of a block.
     """
     d = donor_side(
         donors_k.select(
@@ -72,18 +66,19 @@ def compatible_pairs(
         ),
         bridge,
     )
-    splits = broadcast_if_small(class_splits(recipients_k, d, pairs_per_task), MAX_CLASS_ROWS)
     keys = [*CLASS, "bg_k"]
-    r = recipients_k.join(splits, keys, "left").withColumn(
-        "__bucket", F.pmod(F.xxhash64("recipient_id"), F.coalesce(F.col("__splits"), F.lit(1)))
-    )
-    d = d.join(splits, keys, "left").withColumn(
-        "__bucket", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__splits"), F.lit(1)) - 1))
-    )
+    r_blocks = class_splits(recipients_k, block_rows, "__r_blocks")
+    d_blocks = class_splits(d, block_rows, "__d_blocks")
+    splits = broadcast_if_small(r_blocks.join(d_blocks, keys, "full_outer"))
+    r_count, d_count = (F.coalesce(F.col(c), F.lit(1)) for c in ("__r_blocks", "__d_blocks"))
+    block = lambda key, count: F.pmod(F.xxhash64(key), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+    r = recipients_k.join(splits, keys, "left").withColumn("__r", block("recipient_id", r_count)).withColumn("__d", every(d_count))
+    d = d.join(splits, keys, "left").withColumn("__d", block("donor_id", d_count)).withColumn("__r", every(r_count))
     return (
-        r.drop("__splits")
-        .join(d.drop("__splits"), [*keys, "__bucket"])
-        .drop("__bucket")
+        r.drop("__r_blocks", "__d_blocks")
+        .join(d.drop("__r_blocks", "__d_blocks"), [*keys, "__r", "__d"])
+        .drop("__r", "__d")
         .withColumn("exact", (F.col("donor_bg_k") == F.col("bg_k")).cast("int"))
     )
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftline.operators.joins import MAX_CLASS_ROWS, broadcast_if_small
+from graftline.operators.joins import broadcast_if_small
 from graftline.session import materialize
 
 
@@ -42,9 +42,7 @@ def ordered_positions(
     runs = runs.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
     renamed = {g: f"__g{i}" for i, g in enumerate(group)}
     runs = broadcast_if_small(
-        runs.select(F.col("__part").alias("__rpart"), "__first", "__offset", *[F.col(g).alias(r) for g, r in renamed.items()]),
-        MAX_CLASS_ROWS,
-    )
+        runs.select(F.col("__part").alias("__rpart"), "__first", "__offset", *[F.col(g).alias(r) for g, r in renamed.items()]))
     cond = [F.col("__part") == F.col("__rpart")] + [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
     return (
         tagged.join(runs, cond, "inner")
@@ -65,7 +63,7 @@ def prefix_max(df: DataFrame, order: str, value: str, name: str = "prior_max") -
     parts = tagged.groupBy("__part").agg(F.max(value).alias("__pmax"))
     earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(F.col("__part").alias("__rpart"), F.max("__pmax").over(earlier).alias("__before"))
-    parts = broadcast_if_small(parts, MAX_CLASS_ROWS)
+    parts = broadcast_if_small(parts)
     return (
         tagged.withColumn("__inside", F.max(value).over(inside))
         .join(parts, F.col("__part") == F.col("__rpart"), "left")

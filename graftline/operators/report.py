@@ -33,6 +33,8 @@ def matches_to_json(
 ) -> DataFrame:
     """One row, one JSON document: status, count, the echoed filters and the rows in result order.
 
+    The filters are echoed without surrounding white space, ``sort_by`` as given.
+
     Meant for the bounded live view (at most limit x k rows). The rows are
     gathered by a global aggregate whose sort key restores the result order, so
     ``count`` 0 gives ``matches: []``.
@@ -53,9 +55,9 @@ def matches_to_json(
         F.lit("success").alias("status"),
         "count",
         F.struct(
-            F.lit(city).alias("city"),
-            F.lit(organ).alias("organ"),
-            F.lit(recipient_blood).alias("recipient_blood"),
+            F.lit(city.strip()).alias("city"),
+            F.lit(organ.strip()).alias("organ"),
+            F.lit(recipient_blood.strip()).alias("recipient_blood"),
             F.lit(sort_by).alias("sort_by"),
         ).alias("filters"),
         F.transform("es", lambda e: e["row"]).alias("matches"),

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftline.functions.text import fold_key
-from graftline.operators.joins import MAX_LOOKUP_ROWS, broadcast_if_small
+from graftline.functions.text import fold_key, strip_ws
+from graftline.operators.joins import broadcast_if_small
 from graftline.operators.lookups import Lookups, known
 from graftline.schemas import MAX_CONTACT, MAX_NAME
 
@@ -138,10 +138,9 @@ def audit_lookups(lookups: Lookups) -> DataFrame:
         )
     )
     groups = broadcast_if_small(
-        lookups.blood_groups.select(fold_key("blood_group").alias("__k")).distinct(), MAX_LOOKUP_ROWS
-    )
+        lookups.blood_groups.select(F.lower("blood_group").alias("__k")).distinct())
     for side in ("donor_blood_group", "recipient_blood_group"):
-        sides = comp.select(F.col(side).alias("value"), fold_key(side).alias("__k"))
+        sides = comp.select(F.col(side).alias("value"), F.lower(side).alias("__k"))
         parts.append(
             sides.where(F.col("value").isNotNull())
             .join(groups, "__k", "left_anti")
@@ -189,9 +188,9 @@ def non_canonical_spellings(donors: DataFrame, recipients: DataFrame, lookups: L
             maps = m if maps is None else maps.unionByName(m)
             exact = e if exact is None else exact.unionByName(e)
         parts.append(
-            counted.join(broadcast_if_small(exact.distinct(), MAX_LOOKUP_ROWS), ["column_name", "stored_value"], "left_anti")
-            .withColumn("__k", fold_key("stored_value"))
-            .join(broadcast_if_small(maps, MAX_LOOKUP_ROWS), ["column_name", "__k"], "left")
+            counted.join(broadcast_if_small(exact.distinct()), ["column_name", "stored_value"], "left_anti")
+            .withColumn("__k", F.when(F.col("stored_value") == strip_ws(F.col("stored_value")), fold_key("stored_value")))
+            .join(broadcast_if_small(maps), ["column_name", "__k"], "left")
             .select(F.lit(table).alias("table_name"), "column_name", "stored_value", "canonical_value", "rows")
         )
     out = parts[0]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights, base_score
 from graftline.functions.text import name_key
 from graftline.functions.timeutil import utc_date
-from graftline.operators.joins import MAX_CLASS_ROWS, broadcast_if_small
+from graftline.operators.joins import broadcast_if_small
 from graftline.operators.lookups import Lookups
 from graftline.operators.pairs import CLASS, compatible_supply
 from graftline.operators.positions import ordered_positions
@@ -58,7 +58,7 @@ def candidate_pair_counts(recipients_k, donors_k, bridge) -> DataFrame:
 def recipients_without_donor(recipients_k, donors_k, bridge) -> DataFrame:
     """Recipients with no compatible donor, with 'no_donor' or 'no_compatible_group'."""
     blocks = donors_k.groupBy(*CLASS).agg(F.count(F.lit(1)).alias("block_donors"))
-    blocks = broadcast_if_small(blocks, MAX_CLASS_ROWS)
+    blocks = broadcast_if_small(blocks)
     return (
         _with_supply(recipients_k, donors_k, bridge)
         .where(F.col("compatible_donors") == 0)
@@ -158,8 +158,8 @@ def stale_saved_matches(saved, recipients_k, donors_k, bridge) -> DataFrame:
 
 def saved_score_drift(saved, recipients_k, donors_k, bridge, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Current saved pairs whose stored score differs from today's batch score."""
-    cur = _current_first(recipients_k, donors_k, bridge).join(
-        recipients_k.select("recipient_id", "urgency_level"), "recipient_id"
+    cur = attach_to_recipients(recipients_k, class_first_donor(donors_k, bridge)).select(
+        "recipient_id", "urgency_level", F.col("donor_id").alias("first_donor_id")
     )
     s = saved.join(cur, (saved.recipient_id == cur.recipient_id) & (saved.donor_id == cur.first_donor_id)).select(
         saved.match_id,

@@ -1,8 +1,8 @@
 """Matching pipelines: pair listings, scores, the live top-k view and saved-match picks.
 
 Inputs are *keyed* registries (see ``graftline.operators.lookups``): canonical
-blood group, organ and city plus their fold keys. Every function returns a lazy
-DataFrame; the caller's action runs it.
+blood group, organ and city plus their fold keys. Functions that broadcast a
+derived table write it first to measure it, so they start Spark jobs while they build the plan.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights, base_score, live_score
-from graftline.operators.joins import MAX_CLASS_ROWS, broadcast_if_small
+from graftline.operators.joins import broadcast_if_small
 from graftline.operators.pairs import CLASS, compatible_pairs
 from graftline.operators.ranking import (
     class_first_donor,
@@ -43,7 +43,7 @@ def attach_to_recipients(recipients_k: DataFrame, class_table: DataFrame, how: s
     The class table is measured first and broadcast when small, so the large
     recipient table is streamed through a hash join without being shuffled.
     """
-    return recipients_k.join(broadcast_if_small(class_table, MAX_CLASS_ROWS), [*CLASS, "bg_k"], how)
+    return recipients_k.join(broadcast_if_small(class_table), [*CLASS, "bg_k"], how)
 
 
 def basic_matches(recipients_k: DataFrame, donors_k: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def live_matches(
         # Materialized once (the limit bounds its size), so the recipient scan is
         # not repeated for the donor pruning below.
         needed = ["recipient_id", "name", "blood_group", "organ_needed", "city", "urgency_level", *CLASS, "bg_k"]
-        chosen = broadcast_if_small(most_urgent(chosen.select(*needed), recipient_limit), recipient_limit)
+        chosen = broadcast_if_small(most_urgent(chosen.select(*needed), recipient_limit))
         donors_k = donors_k.join(chosen.select(*CLASS).distinct(), CLASS, "left_semi")
     top = class_top_donors(donors_k, bridge, top_k, weights.exact_group)
     if recipient_limit is not None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from graftline.functions.text import fold_key
-from graftline.operators.joins import MAX_LOOKUP_ROWS, broadcast_if_small
+from graftline.operators.joins import broadcast_if_small
 from graftline.schemas import (
     BLOOD_COMPATIBILITY,
     BLOOD_GROUPS,
@@ -28,7 +28,7 @@ def insert_ignore(target: DataFrame, rows: DataFrame, keys: list[str], key_of=fo
     new = (
         rows.select("*", *key_cols)
         .dropDuplicates(names)
-        .join(broadcast_if_small(present, MAX_LOOKUP_ROWS), names, "left_anti")
+        .join(broadcast_if_small(present), names, "left_anti")
         .drop(*names)
     )
     return target.unionByName(new.select(*target.columns))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -45,15 +50,55 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df):
+_made = threading.local()
+_of_session: list[tuple] = []
+
+
+def write_once(df: DataFrame) -> tuple[DataFrame, int]:
+    """Write ``df`` to a fresh folder of the shared work folder; return it read back, and its bytes."""
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    getattr(_made, "folders", _of_session).append((fs, folder))
+    return spark.read.schema(df.schema).parquet(path), fs.getContentSummary(folder).getLength()
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet in the shared work folder and return it read back.
 
     This cuts the lineage like ``checkpoint()``, but computes the plan once (an
     eager reliable checkpoint computes it twice: once to count, once to save)
     and stores columnar files. Use it where a result feeds several branches or
     where nondeterministic tags (partition ids, row positions) must stay fixed.
+    The folder is deleted when the surrounding ``scratch_tables`` block or the
+    Python process ends.
     """
-    spark = df.sparkSession
-    path = f"{work_dir(spark)}/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return write_once(df)[0]
+
+
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Delete what this thread materializes inside the block when the block ends."""
+    outer, _made.folders = getattr(_made, "folders", None), []
+    try:
+        yield
+    finally:
+        _delete(_made.folders)
+        if outer is None:
+            del _made.folders
+        else:
+            _made.folders = outer
+
+
+def _delete(folders: list[tuple]) -> None:
+    while folders:
+        fs, folder = folders.pop()
+        fs.delete(folder, True)
+
+
+@atexit.register
+def _delete_at_exit() -> None:
+    if SparkContext._active_spark_context is not None:
+        _delete(_of_session)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graftline.operators.joins import MAX_LOOKUP_ROWS, broadcast_if_small
+from graftline.operators.joins import broadcast_if_small
 from graftline.schemas import DEFAULT_BLOOD_GROUPS, DEFAULT_ORGANS
 
 
@@ -28,7 +28,7 @@ def indexed_cities(cities: DataFrame) -> DataFrame:
         "city",
         F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint").alias("city_count"),
     )
-    return broadcast_if_small(numbered, MAX_LOOKUP_ROWS)
+    return broadcast_if_small(numbered)
 
 
 def _with_city(spark: SparkSession, n: int, cities: DataFrame) -> DataFrame:

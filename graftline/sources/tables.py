@@ -5,9 +5,12 @@ A registry folder holds one Parquet table per name, ``<root>/<name>.parquet``
 inferred. A table not written yet reads as empty, like ``CREATE TABLE IF NOT
 EXISTS``.
 
-Tables that are replaced rather than appended to (saved matches after an
-upsert, canonical registries, lookups) are written as numbered versions,
-``<root>/<name>/v=<n>``, so a job never overwrites the files it is reading.
+Changes never touch files that a job may be reading. A replaced table is written
+as a numbered version, ``<root>/<name>/v=<n>``. Appended rows go to parts beside
+it, ``<root>/<name>/after=<n>/part=<label>.<attempt>``, where ``n`` is the version
+they add to (0: the base file or folder). Readers take the newest version and its
+parts, and only folders whose write was completed. Writing a new version, as
+``canonicalize_donors`` does, also merges the parts.
 """
 
 from __future__ import annotations
@@ -55,13 +58,25 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema; the newest version wins over the base file."""
+    """Scan one table with its declared schema; the newest version wins over the base file, and appended rows are included."""
     schema = SCHEMAS[name]
     versioned = latest_version_path(spark, root, name)
     path = versioned or f"{root}/{name}.parquet"
-    if not path_exists(spark, path):
+    paths = [path] if path_exists(spark, path) else []
+    paths += _parts(spark, f"{root}/{name}/after={_newest(spark, root, name)}/part=*")
+    if not paths:
         return empty_table(spark, name)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+
+def _newest(spark: SparkSession, root: str, name: str) -> int:
+    return max(_versions(spark, f"{root}/{name}"), default=0)
+
+
+def _parts(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and whose write was completed."""
+    fs, p = _fs(spark, f"{pattern}/_SUCCESS")
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(p) or [])
 
 
 def write_version(df: DataFrame, root: str, name: str) -> DataFrame:
@@ -73,9 +88,30 @@ def write_version(df: DataFrame, root: str, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def append_rows(df: DataFrame, root: str, name: str) -> None:
-    """Append rows to ``<root>/<name>.parquet`` (a folder of Parquet files)."""
-    df.write.mode("append").parquet(f"{root}/{name}.parquet")
+def append_rows(df: DataFrame, root: str, name: str, label: str | None = None) -> DataFrame:
+    """Append rows to a table and return them read back; ``df`` may have further columns.
+
+    The rows appear at once when the write is complete. A ``label`` is appended only
+    once: a repeated call returns the rows of the first.
+    """
+    spark = df.sparkSession
+    label = label or uuid.uuid4().hex
+    done = _parts(spark, f"{root}/{name}/after=*/part={label}.*")
+    if not done:
+        done = [f"{root}/{name}/after={_newest(spark, root, name)}/part={label}.{uuid.uuid4().hex[:8]}"]
+        df.write.parquet(done[0])
+    return spark.read.schema(df.schema).parquet(*done)
+
+
+def appended_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All rows ever appended to a table, with the further columns they were written with."""
+    return spark.read.parquet(*_parts(spark, f"{root}/{name}/after=*/part=*"))
+
+
+def load_both(spark: SparkSession, root: str, dest: str, name: str) -> DataFrame:
+    """Table ``name`` of ``root`` with what was written to ``dest``, where that is another folder."""
+    table = load_table(spark, root, name)
+    return table if root == dest else table.unionByName(load_table(spark, dest, name))
 
 
 def output_root(spark: SparkSession, dest: str | None) -> str:
@@ -85,11 +121,6 @@ def output_root(spark: SparkSession, dest: str | None) -> str:
     return f"{work_dir(spark)}/tables-{uuid.uuid4().hex[:12]}"
 
 
-def scalar_row(df: DataFrame, **aggs) -> DataFrame:
-    """A one-row aggregate, for attaching a global value to every row with a cross join."""
-    return df.agg(*[expr.alias(name) for name, expr in aggs.items()])
-
-
 def max_id(df: DataFrame, id_col: str, alias: str = "base_id") -> DataFrame:
     """One row holding the largest id of ``df``, 0 when it is empty."""
     return df.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias(alias))

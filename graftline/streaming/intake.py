@@ -2,12 +2,12 @@
 
 Raw forms are read as a file stream with their declared all-text schema. Each
 micro-batch is handled by ``foreachBatch`` with the batch code of
-``graftline.plans``, and writes its output to its own folder,
-``<dest>/<table>/batch_id=<n>``, replacing it if the batch is replayed.
-Redelivered copies are dropped by the stream's own deduplication state, and ids
-continue from per-batch high-water marks that a batch reads only for *earlier*
-batches, so a replay after a failure or a restart from the checkpoint gives the
-same rows: no loss and no duplicates.
+``graftline.plans``. New people and matches are appended to the registry's own
+tables under a label made of the stream's id and the batch's number, which is
+appended only once, so a replay after a failure or a restart from the checkpoint
+neither loses nor repeats rows. Ids follow the largest one in the table at that
+time. Redelivered copies are dropped by the stream's own deduplication state.
+Reports go to ``<dest>/<table>/batch_id=<n>``, replaced if the batch is replayed.
 
 ``hourly_intake_counts`` is a stateful streaming aggregation instead: counts per
 (kind, hour) kept in the state store with no watermark, so a submission counts
@@ -16,6 +16,7 @@ in its own hour however late it lands.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights, base_score, live_score
 from graftline.functions.timeutil import utc_hour
-from graftline.operators.joins import release_measured
 from graftline.operators.lookups import Lookups, keyed_donors, keyed_recipients
 from graftline.operators.ranking import class_first_donor, class_top_donors
 from graftline.operators.upsert import append_with_ids
 from graftline.plans.matching import attach_to_recipients
 from graftline.plans.registration import KINDS, FormKind, accepted_rows, rejected_rows, validate_forms
 from graftline.schemas import SCHEMAS
-from graftline.session import materialize
-from graftline.sources.tables import _fs, load_table, path_exists
+from graftline.session import materialize, scratch_tables
+from graftline.sources.tables import _fs, append_rows, load_both
 
 
 def read_intake_stream(spark: SparkSession, path: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,44 +47,14 @@ def read_intake_stream(spark: SparkSession, path: str, kind: str, max_files_per_
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
 
-def earlier_batches(spark: SparkSession, folder: str, schema_cols: list[str], batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` under ``folder``, or None when there are none."""
-    if not path_exists(spark, folder):
-        return None
-    df = spark.read.parquet(folder)
-    if "batch_id" not in df.columns:
-        return None
-    return df.where(F.col("batch_id") < batch_id).select(*schema_cols)
-
-
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-class HighWater:
-    """The largest id handed out so far, continued across micro-batches and restarts.
-
-    The stream's starting point is the registry's largest id, read once when the
-    stream starts. Each batch records the largest id it assigned in its own tiny
-    folder; a batch reads only the marks of earlier batches, so a replayed batch
-    assigns the same ids and no batch rescans the registry or earlier output.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, registry: DataFrame, id_col: str):
-        self.spark, self.folder, self.id_col = spark, folder, id_col
-        self.start = registry.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("m")).first().m
-
-    def before(self, batch_id: int) -> DataFrame:
-        """One row holding the largest id assigned before ``batch_id``."""
-        marks = earlier_batches(self.spark, self.folder, ["m"], batch_id)
-        start = self.spark.range(1).select(F.lit(self.start).cast("bigint").alias("m"))
-        if marks is not None:
-            start = start.unionByName(marks)
-        return start.agg(F.max("m").alias(self.id_col))
-
-    def record(self, assigned: DataFrame, batch_id: int) -> None:
-        mark = assigned.agg(F.max(self.id_col).alias("m")).where(F.col("m").isNotNull())
-        _write_batch(mark, self.folder, batch_id)
+def _label(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a batch that no other stream has; it survives restarts from the checkpoint."""
+    stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"{stream}-{batch_id}"
 
 
 def _deduplicated(stream: DataFrame) -> DataFrame:
@@ -98,10 +68,8 @@ def _deduplicated(stream: DataFrame) -> DataFrame:
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
-        try:
+        with scratch_tables():
             handler(batch, batch_id)
-        finally:
-            release_measured()
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -118,28 +86,29 @@ def registration_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Register forms continuously: accepted rows to ``<dest>/<kind>s``, rejects to ``<dest>/<kind>_quarantine``."""
+    """Register forms continuously: accepted rows join the table ``<kind>s`` of ``dest``, rejects go to ``<dest>/<kind>_quarantine``."""
     form: FormKind = KINDS[kind]
     lookups = Lookups.load(spark, root)
-    accepted_folder, rejected_folder = f"{dest}/{kind}s", f"{dest}/{kind}_quarantine"
-    ids = HighWater(spark, f"{dest}/_high_water/{kind}s", load_table(spark, root, f"{kind}s"), form.id_col)
+    checkpoint = f"{dest}/_checkpoints/register_{kind}s"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        validated = validate_forms(batch, form, lookups, profile).cache()
-        accepted = append_with_ids(accepted_rows(validated, form), ids.before(batch_id), form.id_col, [F.col("arrival_seq")])
-        cols = ["arrival_seq", form.id_col, "name", "age", "blood_group", form.registry_organ, "city", form.extra_field]
-        _write_batch(accepted.select(*cols), accepted_folder, batch_id)
-        ids.record(spark.read.parquet(f"{accepted_folder}/batch_id={batch_id}"), batch_id)
-        _write_batch(rejected_rows(validated), rejected_folder, batch_id)
-        validated.unpersist()
+        _register(spark, batch, form, lookups, root, dest, _label(spark, checkpoint, batch_id), batch_id, profile)
 
     stream = _deduplicated(read_intake_stream(spark, intake, kind, max_files_per_trigger))
-    return _start(stream, handle, f"{dest}/_checkpoints/register_{kind}s", available_now)
+    return _start(stream, handle, checkpoint, available_now)
 
 
-def _class_table(df: DataFrame) -> DataFrame:
-    """Materialize a small per-class table once per stream start; batches reuse it."""
-    return materialize(df)
+def _register(
+    spark: SparkSession, batch: DataFrame, form: FormKind, lookups: Lookups, root: str, dest: str,
+    label: str, batch_id: int, profile: str = "schema",
+) -> DataFrame:
+    """Quarantine a batch's rejects, then register its accepted forms and return them with their ids."""
+    validated = materialize(validate_forms(batch, form, lookups, profile))
+    _write_batch(rejected_rows(validated), f"{dest}/{form.kind}_quarantine", batch_id)
+    registry = load_both(spark, root, dest, f"{form.kind}s")
+    accepted = append_with_ids(accepted_rows(validated, form), registry, form.id_col, [F.col("arrival_seq")])
+    cols = ["arrival_seq", form.id_col, "name", "age", "blood_group", form.registry_organ, "city", form.extra_field]
+    return append_rows(accepted.select(*cols), dest, f"{form.kind}s", label)
 
 
 def live_matches_stream(
@@ -154,17 +123,16 @@ def live_matches_stream(
 ) -> StreamingQuery:
     """For each newly accepted recipient form, its ``top_k`` best donors, to ``<dest>/new_recipient_matches``.
 
-    The donor registry is ranked once per class when the stream starts (the
-    donors as they stand then); every batch joins its new recipients to that
-    small table.
+    Every batch ranks the donors registered by then, once per class, and joins its
+    new recipients to that small table.
     """
     form = KINDS["recipient"]
     lookups = Lookups.load(spark, root)
     out_folder = f"{dest}/new_recipient_matches"
-    donors_k = keyed_donors(load_table(spark, root, "donors"), lookups)
-    top = _class_table(class_top_donors(donors_k, lookups.bridge(), top_k, weights.exact_group))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        donors_k = keyed_donors(load_both(spark, root, dest, "donors"), lookups)
+        top = class_top_donors(donors_k, lookups.bridge(), top_k, weights.exact_group)
         accepted = accepted_rows(validate_forms(batch, form, lookups), form).withColumnRenamed("arrival_seq", "recipient_id")
         rows = attach_to_recipients(keyed_recipients(accepted, lookups), top).select(
             F.col("recipient_id").alias("arrival_seq"),
@@ -190,46 +158,34 @@ def save_best_matches_stream(
     """Register recipients, then save each new recipient's first compatible donor.
 
     New recipients get new ids, so their pairs are always new keys of the saved
-    matches: the upsert inserts them with the next match ids and the batch's
-    processing time, and never touches existing rows. Inserted rows go to
-    ``<dest>/saved_matches_stream``; the pick per form to ``<dest>/new_recipient_first_donor``.
+    matches: the upsert appends them to ``saved_matches`` of ``dest`` with the next
+    match ids and the batch's processing time, and never touches existing rows. The
+    pick per form goes to ``<dest>/new_recipient_first_donor``.
     """
     form = KINDS["recipient"]
     lookups = Lookups.load(spark, root)
-    accepted_folder, rejected_folder = f"{dest}/recipients", f"{dest}/recipient_quarantine"
-    saved_folder, picks_folder = f"{dest}/saved_matches_stream", f"{dest}/new_recipient_first_donor"
-    recipient_ids = HighWater(spark, f"{dest}/_high_water/recipients", load_table(spark, root, "recipients"), "recipient_id")
-    match_ids = HighWater(spark, f"{dest}/_high_water/saved_matches", load_table(spark, root, "saved_matches"), "match_id")
-    donors_k = keyed_donors(load_table(spark, root, "donors"), lookups)
-    first = _class_table(class_first_donor(donors_k, lookups.bridge()))
+    checkpoint = f"{dest}/_checkpoints/save_best_matches"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        validated = validate_forms(batch, form, lookups).cache()
-        registered = append_with_ids(
-            accepted_rows(validated, form), recipient_ids.before(batch_id), "recipient_id", [F.col("arrival_seq")]
-        )
-        cols = ["arrival_seq", "recipient_id", "name", "age", "blood_group", "organ_needed", "city", "urgency_level"]
-        _write_batch(registered.select(*cols), accepted_folder, batch_id)
-        _write_batch(rejected_rows(validated), rejected_folder, batch_id)
-        registered = spark.read.parquet(f"{accepted_folder}/batch_id={batch_id}")
-        recipient_ids.record(registered, batch_id)
+        label = _label(spark, checkpoint, batch_id)
+        registered = _register(spark, batch, form, lookups, root, dest, label, batch_id)
+        donors_k = keyed_donors(load_both(spark, root, dest, "donors"), lookups)
+        first = class_first_donor(donors_k, lookups.bridge())
         picks = attach_to_recipients(keyed_recipients(registered, lookups), first).select(
             "arrival_seq", "recipient_id", "donor_id", base_score(F.col("urgency_level"), weights).alias("score")
         )
         now = F.date_trunc("second", F.current_timestamp()).alias("matched_at")
         inserted = append_with_ids(
             picks.select("donor_id", "recipient_id", "score", now),
-            match_ids.before(batch_id),
+            load_both(spark, root, dest, "saved_matches"),
             "match_id",
             [F.col("recipient_id"), F.col("donor_id")],
         )
-        _write_batch(inserted.select("match_id", "donor_id", "recipient_id", "score", "matched_at"), saved_folder, batch_id)
-        match_ids.record(spark.read.parquet(f"{saved_folder}/batch_id={batch_id}"), batch_id)
-        _write_batch(picks.select("arrival_seq", "donor_id", "score"), picks_folder, batch_id)
-        validated.unpersist()
+        _write_batch(picks.select("arrival_seq", "donor_id", "score"), f"{dest}/new_recipient_first_donor", batch_id)
+        append_rows(inserted.select("match_id", "donor_id", "recipient_id", "score", "matched_at"), dest, "saved_matches", label)
 
     stream = _deduplicated(read_intake_stream(spark, intake, "recipient", max_files_per_trigger))
-    return _start(stream, handle, f"{dest}/_checkpoints/save_best_matches", available_now)
+    return _start(stream, handle, checkpoint, available_now)
 
 
 def hourly_intake_counts(

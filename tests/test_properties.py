@@ -68,8 +68,8 @@ def test_class_ranking_equals_general_window(spark, reg, bonus):
 def test_split_listing_equals_plain_listing(spark, reg):
     r_k, d_k, bridge = _keyed(spark, *reg)
     cols = ["recipient_id", "donor_id", "exact"]
-    assert _rows(compatible_pairs(r_k, d_k, bridge, pairs_per_task=1), cols) == _rows(
-        compatible_pairs(r_k, d_k, bridge, pairs_per_task=10**12), cols
+    assert _rows(compatible_pairs(r_k, d_k, bridge, block_rows=2), cols) == _rows(
+        compatible_pairs(r_k, d_k, bridge, block_rows=10**9), cols
     )
 
 

@@ -1,6 +1,7 @@
 """Streaming intake equals the batch jobs, across micro-batches, restarts and redelivered copies."""
 
 import os
+import shutil
 from collections import Counter
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from graftline import jobs
 from graftline.functions.timeutil import utc_hour
 from graftline.plans.sql_equivalents import STATEMENTS_OF_STREAMS
-from graftline.streaming.intake import all_batches, hourly_intake_counts, latest_batch, registration_stream
+from graftline.streaming.intake import all_batches, hourly_intake_counts, latest_batch, registration_stream, save_best_matches_stream
+from graftline.sources.tables import appended_rows, load_table
 from tests.compare import diff, duckdb_over, spark_rows, sql_rows
 
 
@@ -51,7 +53,7 @@ def test_stream_registration_survives_restart(spark, data_dir, tmp_path, kind):
     land_rest()  # more forms and redelivered copies arrive while the job is stopped
     run()
     id_col = f"{kind}_id"
-    streamed = all_batches(spark, f"{dest}/{kind}s")
+    streamed = appended_rows(spark, dest, f"{kind}s")
     batch = jobs._register(spark, root, kind, write=False)[0]
     fields = [c for c in batch.columns if c != id_col]
     assert sorted(map(tuple, streamed.select(*fields).collect())) == sorted(map(tuple, batch.select(*fields).collect()))
@@ -99,3 +101,27 @@ def test_stream_job_equals_statement(spark, data_dir, name):
     got = spark_rows(getattr(jobs, name)(spark, root))
     want = sql_rows(duckdb_over(root), STATEMENTS_OF_STREAMS[name])
     assert Counter(got) == Counter(want), diff(got, want)
+
+
+def test_stream_saves_matches_into_the_registry(spark, data_dir, tmp_path):
+    """New people and matches join the registry's own tables once, restarts included."""
+    root = shutil.copytree(f"{data_dir}/sf0.001", tmp_path / "registry", copy_function=shutil.copyfile).as_posix()
+    land_rest = _split_intake(spark, root, "recipient", str(tmp_path), first_files=2)
+    before = {name: load_table(spark, root, name).count() for name in ("recipients", "saved_matches")}
+
+    def run():
+        q = save_best_matches_stream(spark, str(tmp_path / "intake"), root, root, max_files_per_trigger=2)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    run()
+    land_rest()
+    run()
+    run()
+    accepted = jobs._register(spark, f"{data_dir}/sf0.001", "recipient", write=False)[0].count()
+    recipients, saved = (load_table(spark, root, name) for name in before)
+    assert recipients.count() == before["recipients"] + accepted == recipients.select("recipient_id").distinct().count()
+    assert saved.count() > before["saved_matches"]
+    assert saved.count() == saved.select("match_id").distinct().count() == saved.select("donor_id", "recipient_id").distinct().count()
+    again = jobs.register_recipients(spark, root, dest=root)
+    assert again.join(recipients, "recipient_id").count() == 0
