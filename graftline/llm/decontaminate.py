@@ -1,9 +1,10 @@
 """Benchmark passages in documents, by an embedding of edit distance into Hamming distance.
 
 A random walk reads a window of words: at each step it writes the current word and then moves on or
-stays, as a hash of the step and the word tells. Windows a few edits apart soon fall into step, so
-their walks differ in few places, and samples of the written places collide in one of several
-tables. The candidates found so are checked by their exact edit distance.
+stays, as a hash of the step and the word tells. Windows a few edits apart mostly fall into step
+again, so their walks differ in few places, and samples of the written places collide in one of
+several tables. Some walks stay apart, so several are taken, each by another hash. The candidates
+found so are checked by their exact edit distance.
 
 Not every window needs a walk. An item of n words that matches with at most k edits keeps one of
 k + 1 equal pieces whole, so only windows placed by such a shared piece are embedded. That loses no
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from graftline.llm.words import find, mix, number_words, pieces
 
 MAX_EDITS = 0.2
-TABLES, SAMPLED = 48, 2
+WALKS, TABLES, SAMPLED = 8, 8, 2
 PIECE_WORDS = 4
 ITEMS_AT_ONCE = 20_000
 PLAIN = re.compile(r"[\W_]+")
@@ -42,14 +43,14 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return every[every != 0], kept[words.starts]
 
 
-def walk(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, steps: int) -> np.ndarray:
+def walk(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, steps: int, seed: int = 0) -> np.ndarray:
     """What the walk writes in each of ``steps`` steps, for all windows; 0 past a window's end."""
     at, written = np.zeros(len(starts), np.int64), np.zeros((steps, len(starts)), np.uint64)
     for step in range(steps):
         inside = at < sizes
         now = np.where(inside, words[np.minimum(starts + at, len(words) - 1)], 0).astype(np.uint64)
         written[step] = now
-        at += (mix(now, np.full(len(now), step)) >> np.uint64(40) & np.uint64(1)).astype(np.int64)
+        at += (mix(now, np.full(len(now), step + (seed << 32))) >> np.uint64(40) & np.uint64(1)).astype(np.int64)
     return written
 
 
@@ -85,15 +86,16 @@ class Benchmark:
         order = np.lexsort((offset, keys))
         self.keys, self.offsets = keys[order], offset[order]
         self.steps = int(max(2 * self.sizes.min(), 1))
-        self.samples = np.random.default_rng(5).integers(0, self.steps, (TABLES, SAMPLED))
+        self.samples = np.random.default_rng(5).integers(0, self.steps, (WALKS, TABLES, SAMPLED))
         self.tables = []
         for signature in self.signatures(self.words, self.starts, self.sizes):
             order = np.argsort(signature, kind="stable")
             self.tables.append((signature[order], order))
 
     def signatures(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-        written = walk(words, starts, sizes, self.steps)
-        return (mix(*written[places]) for places in self.samples)
+        for seed, samples in enumerate(self.samples):
+            written = walk(words, starts, sizes, self.steps, seed)
+            yield from (mix(*written[places]) for places in samples)
 
     def search(self, words: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
         """Matches in texts: ``text``, ``item``, ``place`` and ``edits``, the best one of each pair."""
