@@ -78,7 +78,7 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of a sequence with these counts."""
     result = np.zeros(zeros.shape)
     seen = (zeros + ones) > 0
-    a, b = zeros[seen], ones[seen]
+    a, b = zeros[seen].astype(np.float64), ones[seen].astype(np.float64)
     result[seen] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi)
     return result
 
@@ -91,15 +91,16 @@ def weigh(counts: np.ndarray) -> np.ndarray:
     depths = counts.ndim - 1
     result = np.zeros(counts.shape, np.float32)
     for level in range(8):
-        halves = counts.reshape(*counts.shape[:-1], 2**level, 2, -1).sum(axis=-1, dtype=np.float64)
+        halves = counts.reshape(*counts.shape[:-1], 2**level, 2, -1).sum(axis=-1)
         at_depth = [halves.sum(axis=tuple(range(d, depths)), keepdims=True) if d < depths else halves for d in range(depths + 1)]
         weighted = _log_estimate(at_depth[-1][..., 0], at_depth[-1][..., 1])
         own = []
         for d in range(depths - 1, -1, -1):
             estimate = _log_estimate(at_depth[d][..., 0], at_depth[d][..., 1])
             total = np.logaddexp(estimate, weighted.sum(axis=d, keepdims=True)) - np.log(2)
-            own.append(np.exp(estimate - np.log(2) - total))
+            own.append(np.exp(estimate - np.log(2) - total).astype(np.float32))
             weighted = total
+        del weighted, estimate, total
         one = [(n[..., 1] + 0.5) / (n.sum(axis=-1) + 1) for n in at_depth]
         chance = one[-1]
         for weight, estimate in zip(own, one[-2::-1]):
@@ -139,7 +140,7 @@ def train(words: DataFrame, texts: int) -> ContextTree:
                 found, which = np.unique(cells, return_inverse=True)
                 yield pd.DataFrame({"cell": found.astype(np.int64), "n": np.bincount(which, minlength=len(found))})
 
-        return words.where("n > 0").mapInPandas(rows, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        return words.where("n > 0").mapInPandas(rows, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
 
     frequency = np.zeros(256)
     common = count(None)
@@ -159,7 +160,7 @@ def _head(words: DataFrame) -> pd.DataFrame:
             break
         least = 2**power
     chosen = words.where(F.col("n") >= least) if least else words.limit(0)
-    return chosen.select("hash", "n", "score").toPandas().sort_values("hash", ignore_index=True)
+    return chosen.select("hash", "n", "score").toArrow().to_pandas().sort_values("hash", ignore_index=True)
 
 
 def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:

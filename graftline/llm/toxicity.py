@@ -26,7 +26,7 @@ WINDOW, STRIDE = 40, 32
 HIDDEN, VECTOR, INPUTS = 8, 2, 6
 STEM_LETTERS = 3
 TRIPLES = 1 << 14
-SAMPLE_TOXIC, SAMPLE_CLEAN = 1_500, 3_000
+SAMPLE_TOXIC, SAMPLE_CLEAN = 1_000, 2_000
 BATCH = 256
 WINDOWS_AT_ONCE = 1_024
 
@@ -267,7 +267,7 @@ def _threshold(worst: np.ndarray, toxic: np.ndarray) -> float:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> tuple[list[str], np.ndarray]:
-    """Up to about 1,500 toxic and 3,000 clean whole texts, chosen by a hash of ``key``."""
+    """Up to about 1,000 toxic and 2,000 clean whole texts, chosen by a hash of ``key``."""
     marked = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("__label"))
     marked = marked.join(docs.where(F.col(text).isNotNull()).select(key).distinct(), key, "left_semi")
     marked = materialize(marked)
