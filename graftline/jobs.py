@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights
 from graftline.operators.lookups import Lookups, keyed_donors, keyed_recipients
 from graftline.plans import audit, insights, matching
+from graftline.session import materialize
 from graftline.sources.tables import append_rows, appended_rows, load_both, load_table, output_root, write_version
 
 UTC = dt.timezone.utc
@@ -142,6 +143,41 @@ def save_best_matches(
     return write_version(result, output_root(spark, dest), "saved_matches")
 
 
+def nightly_matching_run(
+    spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, dest: str | None = None
+) -> DataFrame:
+    """Register all donor and recipient forms, then save every recipient's first compatible donor.
+
+    Leaves the grown registries, both quarantines, the new saved matches and ``registry_counts``.
+    """
+    from graftline.operators.upsert import upsert_matches
+
+    out = output_root(spark, dest)
+    for kind in ("donor", "recipient"):
+        _register(spark, root, kind, dest=out)
+    reg = Registry(spark, root, {name: load_both(spark, root, out, name) for name in ("donors", "recipients")})
+    write_version(insights.registry_counts(reg.table("donors"), reg.table("recipients")), out, "registry_counts")
+    incoming = matching.first_compatible_donor(reg.recipients_k(), reg.donors_k(), reg.bridge())
+    return write_version(upsert_matches(reg.table("saved_matches"), incoming, as_of), out, "saved_matches")
+
+
+def merge_duplicate_registrations(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Keep one registration per person, under the smallest id, and repoint saved matches to it.
+
+    Writes both registries, the replaced ids as ``merged_donors`` and ``merged_recipients``, and
+    the saved matches, which are returned.
+    """
+    from graftline.plans.merging import repoint_matches, replaced_ids
+
+    reg = Registry(spark, root)
+    out = output_root(spark, dest)
+    ids = {}
+    for name, id_col, keyed in (("donors", "donor_id", reg.donors_k()), ("recipients", "recipient_id", reg.recipients_k())):
+        ids[name] = write_version(replaced_ids(keyed, id_col), out, f"merged_{name}")
+        write_version(reg.table(name).join(ids[name], id_col, "left_anti"), out, name)
+    return write_version(repoint_matches(reg.table("saved_matches"), ids["donors"], ids["recipients"]), out, "saved_matches")
+
+
 def candidate_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per (organ, city): donors, recipients, same-block pairs and compatible pairs, without listing pairs."""
     reg = Registry(spark, root)
@@ -400,6 +436,28 @@ def late_intake_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _accepted(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Accepted forms of one kind, validated once and written, as they are read several times."""
+    from graftline.plans.registration import KINDS, accepted_rows
+
+    return materialize(accepted_rows(_validated(spark, root, kind), KINDS[kind]))
+
+
+def registration_resubmissions(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted forms that repeat an earlier accepted form in every field."""
+    from graftline.plans.intake import resubmissions
+
+    donors, recipients = (resubmissions(_accepted(spark, root, kind), kind) for kind in ("donor", "recipient"))
+    return donors.unionByName(recipients)
+
+
+def wait_for_next_donor(spark: SparkSession, root: str) -> DataFrame:
+    """How long each accepted recipient form waits until a compatible donor form is submitted."""
+    from graftline.plans.intake import next_donors
+
+    return next_donors(_accepted(spark, root, "recipient"), _accepted(spark, root, "donor"), Registry(spark, root).lookups)
+
+
 def intake_field_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per form field: missing, blank, padded and unknown values."""
     from graftline.plans.intake import field_profile
@@ -499,6 +557,15 @@ def stream_live_matches_new_recipients(spark: SparkSession, root: str, dest: str
     return all_batches(spark, f"{out}/new_recipient_matches")
 
 
+def stream_recipients_for_new_donors(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """As donor forms stream in, the three recipients to offer each accepted one's organ to first."""
+    from graftline.streaming.intake import all_batches, new_donor_offers_stream
+
+    out = output_root(spark, dest)
+    _run_stream(lambda: new_donor_offers_stream(spark, f"{root}/donor_intake.parquet", root, out))
+    return all_batches(spark, f"{out}/new_donor_recipients")
+
+
 def stream_save_best_matches(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """As recipient forms stream in, register them and save each one's first compatible donor."""
     from graftline.streaming.intake import all_batches, save_best_matches_stream
@@ -541,6 +608,16 @@ def max_served_recipients(spark: SparkSession, root: str) -> DataFrame:
     return solve(reg.recipients_k(), reg.donors_k(), reg.bridge())
 
 
+def greedy_vs_max_gap_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Per blood group: recipients that the greedy allocation leaves out but a maximum matching serves."""
+    from graftline.plans.allocation import served_by_group
+
+    reg = Registry(spark, root)
+    return served_by_group(reg.recipients_k(), reg.donors_k(), reg.bridge(), reg.lookups).select(
+        "blood_group", "recipients", "greedy_served", "max_served", "lost", "gained"
+    )
+
+
 def live_matches_json(
     spark: SparkSession, root: str, city: str = "", organ: str = "", recipient_blood: str = "", sort_by: str = "urgency"
 ) -> DataFrame:

@@ -51,22 +51,36 @@ def ordered_positions(
     )
 
 
-def prefix_max(df: DataFrame, order: str, value: str, name: str = "prior_max") -> DataFrame:
-    """Add ``name``: the largest ``value`` among rows strictly before this one in ``order``.
+# How to take a value over a block's rows, over blocks, and over both.
+_OVER = {
+    "max": (F.max, F.max, F.greatest),
+    "min": (F.min, F.min, F.least),
+    "count": (F.count, F.sum, lambda a, b: a + F.coalesce(b, F.lit(0))),
+}
 
-    Range-partitions on ``order``, takes a running maximum inside each partition
-    and adds the maximum of all earlier partitions from a small per-partition
-    table, so no single task sees the whole table. ``order`` must be unique.
+
+def running(
+    df: DataFrame, order: list[Column], block: Column, values: dict[str, tuple[str, Column]], group: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
+    """Add values over the rows strictly before each row in ``order``, within its ``group`` or overall.
+
+    ``values`` maps a new column to ``("max", "min" or "count", column)``; nulls do not
+    count. ``block`` cuts the order into ranges and never decreases along it. A window
+    then runs over one block at a time, and a small table of block totals adds what came
+    before, so a crowded group is spread over tasks. ``df`` is read twice.
     """
-    tagged = materialize(df.orderBy(order).withColumn("__part", F.spark_partition_id()))
-    inside = Window.partitionBy("__part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    parts = tagged.groupBy("__part").agg(F.max(value).alias("__pmax"))
-    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select(F.col("__part").alias("__rpart"), F.max("__pmax").over(earlier).alias("__before"))
-    parts = broadcast_if_small(parts)
-    return (
-        tagged.withColumn("__inside", F.max(value).over(inside))
-        .join(parts, F.col("__part") == F.col("__rpart"), "left")
-        .withColumn(name, F.greatest("__inside", "__before"))
-        .drop("__part", "__rpart", "__inside", "__before")
+    rows = df.withColumn("__block", block)
+    keys = [*group, "__block"]
+    before = lambda parts, by: Window.partitionBy(*parts).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*keys).agg(*[_OVER[how][0](value).alias(name) for name, (how, value) in values.items()])
+    earlier = before(group, ["__block"])
+    totals = totals.select(
+        *[F.col(k).alias(f"__of_{k}") for k in keys],
+        *[_OVER[how][1](name).over(earlier).alias(f"__earlier_{name}") for name, (how, _) in values.items()],
+    )
+    inside = before(keys, order)
+    rows = rows.withColumns({f"__inside_{name}": _OVER[how][0](value).over(inside) for name, (how, value) in values.items()})
+    joined = rows.join(totals, [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in keys], "left")
+    return joined.select(
+        *df.columns, *[_OVER[how][2](F.col(f"__inside_{name}"), F.col(f"__earlier_{name}")).alias(name) for name, (how, _) in values.items()]
     )

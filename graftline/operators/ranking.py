@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights, live_score
 from graftline.functions.text import fold_key
 from graftline.operators.pairs import CLASS, donor_side
 
@@ -79,6 +80,30 @@ def class_live_best_donor(donors_k: DataFrame, bridge: DataFrame, exact_bonus: i
     )
 
 
+def class_top_recipients(recipients_k: DataFrame, bridge: DataFrame, k: int, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """The ``k`` best recipients for every donor class, by score, urgency and newest id.
+
+    Returns (organ_k, city_k, bg_k [donor group], recipient_id, match_score, rank). As with
+    donors, only the first ``k`` of each recipient class can be among them.
+    """
+    first = [F.col("urgency_level").desc(), F.col("recipient_id").desc()]
+    by_recipient_class = Window.partitionBy(*CLASS, "bg_k").orderBy(*first)
+    shortlist = (
+        recipients_k.select("recipient_id", "urgency_level", "bg_k", *CLASS)
+        .withColumn("__rn", F.row_number().over(by_recipient_class))
+        .where(F.col("__rn") <= k)
+    )
+    offered = shortlist.join(bridge, F.col("bg_k") == F.col("take_k")).withColumn(
+        "match_score", live_score(F.col("urgency_level"), (F.col("give_k") == F.col("take_k")).cast("int"), weights)
+    )
+    by_donor_class = Window.partitionBy(*CLASS, "give_k").orderBy(F.col("match_score").desc(), *first)
+    return (
+        offered.withColumn("rank", F.row_number().over(by_donor_class))
+        .where(F.col("rank") <= k)
+        .select(*CLASS, F.col("give_k").alias("bg_k"), "recipient_id", "match_score", "rank")
+    )
+
+
 def top_donors_per_recipient(pairs: DataFrame, k: int, score_col: str = "match_score") -> DataFrame:
     """General form: rank each recipient's pairs by score desc, donor id asc, and keep ``k``."""
     w = Window.partitionBy("recipient_id").orderBy(F.col(score_col).desc(), "donor_id")

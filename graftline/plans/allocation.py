@@ -22,15 +22,20 @@ counting purposes.
 from __future__ import annotations
 
 from collections import deque
+from itertools import combinations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights, live_score
 from graftline.operators.joins import MAX_LOOKUP_ROWS
+from graftline.operators.lookups import Lookups
 from graftline.operators.pairs import CLASS, compatible_supply, donor_class_counts, recipient_class_counts
-from graftline.operators.positions import ordered_positions
+from graftline.operators.positions import ordered_positions, running
+
+# Recipients are counted in blocks of so many ids.
+BLOCK_IDS = 65_536
 
 
 def _edges(bridge: DataFrame) -> list[tuple[str, str]]:
@@ -195,6 +200,59 @@ def greedy_allocation(
     )
 
 
+def priority_served(recipients_k: DataFrame, donors_k: DataFrame, bridge: DataFrame) -> DataFrame:
+    """(organ_k, city_k, bg_k, max_served): whom a maximum matching serves when it favours priority.
+
+    Going down the priority order, a recipient is served when it and all served so far can each
+    have a different donor. By Hall's theorem, the most that can be served of the first ones is the
+    least, over all sets of blood groups, of the donors for the set plus the recipients outside it.
+    A recipient is served exactly when this number grows with it. So counts of those before it
+    suffice, and no block is worked through in one task. The number of sets doubles with every
+    group that competes for the same donors.
+    """
+    edges = _edges(bridge)
+    part = _components(edges)
+    takers = sorted({take for _, take in edges})
+    column = {g: i for i, g in enumerate(sorted(part))}
+    supply = donors_k.groupBy(*CLASS).agg(*[F.count_if(F.col("bg_k") == g).alias(f"__d{i}") for g, i in column.items()])
+    order = [F.col("urgency_level").desc(), F.col("recipient_id").desc()]
+    block = F.struct(-F.col("urgency_level"), -F.floor(F.col("recipient_id") / BLOCK_IDS))
+    ahead = {f"__r{column[g]}": ("count", F.when(F.col("bg_k") == g, 1)) for g in takers}
+    rows = running(recipients_k.select("recipient_id", "urgency_level", "bg_k", *CLASS), order, block, ahead, CLASS)
+
+    def most(rivals: list[str], inside: tuple[str, ...]) -> Column:
+        donors = sorted({column[give] for give, take in edges if take in inside})
+        return sum([F.col(f"__d{i}") for i in donors] + [F.col(f"__r{column[g]}") for g in rivals if g not in inside], F.lit(0))
+
+    served = F.lit(False)
+    for group in takers:
+        rivals = [g for g in takers if part[g] == part[group]]
+        sets = [s for n in range(len(rivals) + 1) for s in combinations(rivals, n)]
+        bound = lambda has: F.array_min(F.array(*[most(rivals, s) for s in sets if (group in s) == has]))
+        served = F.when(F.col("bg_k") == group, bound(True) > bound(False)).otherwise(served)
+    return rows.join(supply, CLASS).where(served).groupBy(*CLASS, "bg_k").agg(F.count("*").alias("max_served"))
+
+
+def served_by_group(recipients_k, donors_k, bridge, lookups: Lookups, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Per blood group: recipients, those the greedy pass and a maximum matching serve, and the difference.
+
+    Within an organ, city and blood group, either way serves the first ones in priority order. So
+    ``lost`` (served only by the matching) and ``gained`` (only by the greedy pass) follow from counts.
+    """
+    keys = [*CLASS, "bg_k"]
+    greedy = greedy_allocation(recipients_k, donors_k, bridge, weights).select("recipient_id")
+    greedy = recipients_k.join(greedy, "recipient_id", "left_semi").groupBy(*keys).agg(F.count("*").alias("greedy_served"))
+    most = priority_served(recipients_k, donors_k, bridge)
+    counts = recipient_class_counts(recipients_k).join(greedy, keys, "left").join(most, keys, "left").na.fill(0)
+    more = F.col("max_served") - F.col("greedy_served")
+    totals = counts.groupBy(F.col("bg_k").alias("k")).agg(
+        *[F.sum(c).alias(c) for c in ("recipients", "greedy_served", "max_served")],
+        F.sum(F.greatest(more, F.lit(0))).alias("lost"),
+        F.sum(F.greatest(-more, F.lit(0))).alias("gained"),
+    )
+    return lookups.key_map("blood").join(totals, "k", "left").drop("k").na.fill(0).withColumnRenamed("v", "blood_group")
+
+
 def max_served_recipients(recipients_k, donors_k, bridge, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Per block: donors, recipients, the maximum matching and what the greedy pass serves."""
     best = max_served(recipients_k, donors_k, bridge)

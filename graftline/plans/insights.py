@@ -138,17 +138,12 @@ def _saved_with_people(saved: DataFrame, recipients_k: DataFrame, donors_k: Data
     return out.withColumn("exists", exists).withColumn("compatible", F.coalesce(compatible, F.lit(False)))
 
 
-def _current_first(recipients_k, donors_k, bridge) -> DataFrame:
-    return attach_to_recipients(recipients_k, class_first_donor(donors_k, bridge)).select(
-        "recipient_id", F.col("donor_id").alias("first_donor_id")
-    )
-
-
 def stale_saved_matches(saved, recipients_k, donors_k, bridge) -> DataFrame:
     """Saved rows that are not the recipient's current first pick, with the reason."""
-    s = _saved_with_people(saved, recipients_k, donors_k, bridge).join(
-        _current_first(recipients_k, donors_k, bridge), "recipient_id", "left"
+    first = broadcast_if_small(class_first_donor(donors_k, bridge)).select(
+        F.col("organ_k").alias("r_organ_k"), F.col("city_k").alias("r_city_k"), F.col("bg_k").alias("r_bg_k"), F.col("donor_id").alias("first_donor_id")
     )
+    s = _saved_with_people(saved, recipients_k, donors_k, bridge).join(first, ["r_organ_k", "r_city_k", "r_bg_k"], "left")
     current = F.coalesce(F.col("first_donor_id") == F.col("donor_id"), F.lit(False))
     reason = (
         F.when(~F.col("exists"), "missing").when(~F.col("compatible"), "incompatible").otherwise("superseded")

@@ -1,13 +1,14 @@
-"""Intake monitoring: lateness of submissions and a profile of every raw form field."""
+"""Intake monitoring: late and repeated submissions, waits for a donor, and a profile of every form field."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftline.functions.text import fold_key, strip_ws
-from graftline.operators.lookups import Lookups
-from graftline.operators.positions import prefix_max
+from graftline.operators.lookups import Lookups, keyed_donors, keyed_recipients
+from graftline.operators.pairs import CLASS, donor_side
+from graftline.operators.positions import running
 
 # Raw text fields of each form, and the lookup a field must resolve against.
 FORM_FIELDS = {
@@ -16,19 +17,74 @@ FORM_FIELDS = {
 }
 LOOKUP_FIELDS = {"blood": "blood", "organ": "organ", "organ_needed": "organ", "city": "city"}
 
+# Forms are looked at in blocks of so many arrivals, or of an hour of submission.
+BLOCK_ARRIVALS = 65_536
+HOUR = 3_600_000_000
+
+
+def _whole_seconds(later: Column, earlier: Column) -> Column:
+    """Seconds from ``earlier`` to ``later``, rounded down."""
+    return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000)).cast("bigint")
+
 
 def late_rows(raw: DataFrame, kind: str) -> DataFrame:
     """Submissions submitted before a submission that landed earlier, with the lateness in seconds."""
     subs = raw.dropDuplicates(["arrival_seq"]).select("arrival_seq", "submitted_at")
-    withmax = prefix_max(subs, "arrival_seq", "submitted_at", "latest_before")
+    block = F.floor(F.col("arrival_seq") / BLOCK_ARRIVALS)
+    withmax = running(subs, [F.col("arrival_seq")], block, {"latest_before": ("max", F.col("submitted_at"))})
     late = withmax.where(F.col("submitted_at") < F.col("latest_before"))
     return late.select(
         F.lit(kind).alias("kind"),
         "arrival_seq",
         "submitted_at",
-        F.floor((F.unix_micros("latest_before") - F.unix_micros("submitted_at")) / F.lit(1_000_000))
-        .cast("bigint")
-        .alias("lateness_seconds"),
+        _whole_seconds(F.col("latest_before"), F.col("submitted_at")).alias("lateness_seconds"),
+    )
+
+
+def resubmissions(accepted: DataFrame, kind: str) -> DataFrame:
+    """Accepted forms that repeat an earlier one in every cleaned field.
+
+    Returns ``kind``, ``arrival_seq``, the last and the first equal form before it, how many
+    there are, and the seconds since the last. A form that was submitted earlier but landed
+    later has negative seconds.
+    """
+    fields = [c for c in accepted.columns if c not in ("arrival_seq", "submitted_at")]
+    seq = F.col("arrival_seq")
+    values = {
+        "previous": ("max", F.struct("arrival_seq", "submitted_at")),
+        "first_arrival_seq": ("min", seq),
+        "repeat_number": ("count", seq),
+    }
+    return running(accepted, [seq], F.floor(seq / BLOCK_ARRIVALS), values, fields).where("repeat_number > 0").select(
+        F.lit(kind).alias("kind"),
+        "arrival_seq",
+        F.col("previous.arrival_seq").alias("previous_arrival_seq"),
+        "first_arrival_seq",
+        "repeat_number",
+        _whole_seconds(F.col("submitted_at"), F.col("previous.submitted_at")).alias("seconds_since_previous"),
+    )
+
+
+def next_donors(recipients: DataFrame, donors: DataFrame, lookups: Lookups) -> DataFrame:
+    """For each accepted recipient form, the next compatible donor form by time of submission.
+
+    Donor forms are copied to every blood group they may give to. Going back in time, the
+    least (time, ``arrival_seq``) seen so far is then the next donor. Without one,
+    ``donor_arrival_seq`` and ``wait_seconds`` are null.
+    """
+    asking = keyed_recipients(recipients, lookups)
+    offers = donor_side(keyed_donors(donors, lookups).select("arrival_seq", "submitted_at", "bg_k", *CLASS), lookups.bridge())
+    offer = F.struct("submitted_at", "arrival_seq")
+    shown = ["arrival_seq", "blood_group", "organ_needed", "city"]
+    forms = asking.select(*shown, "submitted_at", *CLASS, "bg_k", F.lit(None).cast("struct<submitted_at:timestamp,arrival_seq:bigint>").alias("offer"))
+    forms = forms.unionByName(offers.select("submitted_at", *CLASS, "bg_k", offer.alias("offer")), allowMissingColumns=True)
+    back = [F.col("submitted_at").desc(), F.col("offer").isNull()]
+    hour = -F.floor(F.unix_micros("submitted_at") / HOUR)
+    found = running(forms, back, hour, {"next": ("min", F.col("offer"))}, [*CLASS, "bg_k"]).where(F.col("offer").isNull())
+    return found.select(
+        *shown,
+        F.col("next.arrival_seq").alias("donor_arrival_seq"),
+        _whole_seconds(F.col("next.submitted_at"), F.col("submitted_at")).alias("wait_seconds"),
     )
 
 

@@ -25,8 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights, base_score, live_score
 from graftline.functions.timeutil import utc_hour
+from graftline.operators.joins import broadcast_if_small
 from graftline.operators.lookups import Lookups, keyed_donors, keyed_recipients
-from graftline.operators.ranking import class_first_donor, class_top_donors
+from graftline.operators.pairs import CLASS
+from graftline.operators.ranking import class_first_donor, class_top_donors, class_top_recipients
 from graftline.operators.upsert import append_with_ids
 from graftline.plans.matching import attach_to_recipients
 from graftline.plans.registration import KINDS, FormKind, accepted_rows, rejected_rows, validate_forms
@@ -146,6 +148,35 @@ def live_matches_stream(
     return _start(stream, handle, f"{dest}/_checkpoints/new_recipient_matches", available_now)
 
 
+def new_donor_offers_stream(
+    spark: SparkSession,
+    intake: str,
+    root: str,
+    dest: str,
+    weights: Weights = DEFAULT_WEIGHTS,
+    top_k: int = 3,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """For each newly accepted donor form, the ``top_k`` recipients to offer the organ to first.
+
+    Rows go to ``<dest>/new_donor_recipients``. Recipients are never used up, so one may be
+    offered several organs.
+    """
+    form = KINDS["donor"]
+    lookups = Lookups.load(spark, root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        recipients_k = keyed_recipients(load_both(spark, root, dest, "recipients"), lookups)
+        top = broadcast_if_small(class_top_recipients(recipients_k, lookups.bridge(), top_k, weights))
+        accepted = keyed_donors(accepted_rows(validate_forms(batch, form, lookups), form), lookups)
+        rows = accepted.join(top, [*CLASS, "bg_k"]).select("arrival_seq", "recipient_id", "match_score", F.col("rank").alias("offer_rank"))
+        _write_batch(rows, f"{dest}/new_donor_recipients", batch_id)
+
+    stream = _deduplicated(read_intake_stream(spark, intake, "donor", max_files_per_trigger))
+    return _start(stream, handle, f"{dest}/_checkpoints/new_donor_recipients", available_now)
+
+
 def save_best_matches_stream(
     spark: SparkSession,
     intake: str,

@@ -1,11 +1,11 @@
-"""Ordered positions and prefix maxima equal their single-window definitions."""
+"""Ordered positions and running values equal their single-window definitions."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from graftline.operators.positions import ordered_positions, prefix_max
+from graftline.operators.positions import ordered_positions, running
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(1, 5), st.integers(0, 10**6)),
@@ -31,9 +31,12 @@ def test_positions_equal_row_number(spark, rows):
 
 @settings(max_examples=15, deadline=None)
 @given(ROWS)
-def test_prefix_max_equals_running_window(spark, rows):
+def test_running_values_equal_one_window(spark, rows):
     df = spark.createDataFrame(rows, "g string, u int, id bigint").repartition(4)
-    got = prefix_max(df, "id", "u", "before")
-    w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    want = df.select("id", F.max("u").over(w).alias("before"))
-    assert sorted(got.select("id", "before").collect()) == sorted(want.collect())
+    values = {"high": ("max", F.col("u")), "low": ("min", F.struct("u", "id")), "n": ("count", F.when(F.col("u") > 2, 1))}
+    for group in ([], ["g"]):
+        got = running(df, [F.col("id")], F.floor(F.col("id") / 100_000), values, group)
+        w = Window.partitionBy(*group).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+        want = df.select("g", "u", "id", F.max("u").over(w), F.min(F.struct("u", "id")).over(w), F.count(F.when(F.col("u") > 2, 1)).over(w))
+        by_id = lambda r: r[2]
+        assert sorted(map(tuple, got.collect()), key=by_id) == sorted(map(tuple, want.collect()), key=by_id)
