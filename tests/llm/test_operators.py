@@ -12,6 +12,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from graftline.llm import bpe, context_tree, decontaminate, html_extract, language, quality, sharding, simhash, token_counts, toxicity
+from graftline.llm.words import number_words
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -204,6 +205,36 @@ def test_base_score_equals_a_plain_count(spark, texts):
         assert (found[i].n_tokens, found[i].n_known) == (len(words), sum(w in counts for w in words)) and found[i].score < 0
 
 
+def test_context_is_the_last_frequent_word_of_the_same_text():
+    texts = ["the cat sat of the mat", "", "cat of of cat", None]
+    numbered = number_words(texts)
+    spelled = dict(zip(numbered.hashes.tolist(), numbered.distinct))
+    frequent = np.sort(numbered.hashes[[numbered.distinct.index(w) for w in (b"the", b"of")]])
+    words, hashes, context = context_tree.in_context(numbered, frequent)
+    name = ["", *(spelled[h].decode() for h in frequent.tolist())]
+    found = [(spelled.get(int(h), b"").decode(), name[c]) for h, c in zip(hashes.view(np.uint64)[words.ids], context[words.ids])]
+    want = []
+    for text in texts:
+        last = ""
+        for word in [*(text or "").split(), ""]:
+            want.append((word, last))
+            last = word if word in ("the", "of") else last
+    assert found == want and np.diff(words.starts).tolist() == [7, 1, 5, 1]
+
+
+def test_unseen_words_cost_by_length_and_repeats_less(spark):
+    draw = random.Random(5)
+    word = lambda n: "".join(draw.choices("abcdefghij", k=n))
+    prose = [" ".join(draw.choices(["the", "of", "cat", "dog", "tree", "house"], k=60)) for _ in range(40)]
+    long, short = word(2000), word(20)
+    rows = [*((i, t, True) for i, t in enumerate(prose)), (100, long, False), (101, short, False), (102, f"{short} {short}", False), (103, prose[0], False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    found = {r.doc_id: r.score for r in context_tree.score_documents(docs, F.col("learn")).collect()}
+    assert found[100] < -1000 and found[100] < 50 * found[101]
+    assert found[101] - 4 < found[102] < found[101]
+    assert abs(found[103] - found[0]) < 1e-6
+
+
 def test_only_the_article_is_left_of_a_page():
     page = f"""<html><head><title>No</title><style>p{{}}</style></head><body><header>Site</header><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies on this site and that is all there is to say of it.</div>
