@@ -1,4 +1,4 @@
-"""The operators applied to a corpus folder: ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""The operators applied to a corpus folder: ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
 Every function takes ``(spark, folder)`` and returns one row per document, page or finding, over
 whole tables.
@@ -6,22 +6,28 @@ whole tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftline.llm import (
     bpe,
+    collocations,
     context_tree,
     decontaminate,
     html_extract,
     language,
     quality,
+    secret_scan,
     sharding,
     simhash,
     token_counts,
     toxicity,
+    vector_codes,
 )
 from graftline.llm.words import fold
+from graftline.operators.joins import broadcast_if_small
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +105,37 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of every page."""
     pages = _table(spark, folder, "pages").select("page_id", "url", html_extract.extract("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations.collocations(_table(spark, folder, "documents"), top=2000)
+
+
+def vector_code_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Code every embedding with 16 indexes, with its error, that of its label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(_table(spark, folder, "embeddings"), keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    labels = broadcast_if_small(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Find passwords, keys and other secrets in every document."""
+    found = secret_scan.scan(_table(spark, folder, "documents"))
+    known = F.filter("found", lambda s: s["kind"] < 3)
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(secret_scan.spelled(known).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.spelled("found").alias("spans"),
+    )
