@@ -31,6 +31,8 @@ LETTERS = np.where(GAPS, np.uint64(0), mix(np.arange(256)) | np.uint64(1))
 BASE = 0x9E3779B97F4A7C15
 # A filter has so many bits, 8 MB. A fuller one lets more rare phrases through to be counted, no fewer frequent ones.
 FILTER_BITS = 1 << 26
+# Fingerprints are shuffled with so many bits. Two that fall together can only let a rare phrase through.
+PRINT_BITS = 40
 # Phrases of a group are ranked in so many parts first.
 RANK_PARTS = 64
 
@@ -94,8 +96,9 @@ def _frequent(texts: DataFrame, words: int, filters: list[np.ndarray], at_least:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in _runs(batches):
             *_, places = runs.levels(filters, words)
-            found, n = np.unique(runs.fingerprints(words, places), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["print", "n"])
+            prints = runs.fingerprints(words, places) % np.uint64(1 << PRINT_BITS)
+            found, n = np.unique(prints.view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["print", "n"])
 
     bit = F.pmod("print", F.lit(FILTER_BITS)) + 1
     counted = texts.mapInArrow(count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)

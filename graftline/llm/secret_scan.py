@@ -32,8 +32,12 @@ DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijkl
 # Alphabets of the usual encodings, narrowest first. Plain numbers are left out: they are mostly ids.
 ENCODINGS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + UPPER + LOWER, DIGITS + UPPER + LOWER + "+/", DIGITS + UPPER + LOWER + "-_"]
 # Ordinary writing, names in program code included: how often two of its characters are equal, how
-# often the next one is of another kind, and how much neighbours correlate.
+# often the next one is of another kind, and how much neighbours correlate. Then how much each of
+# these varies from string to string. Last, the share of written letters that are hexadecimal
+# digits too, and of written digits that base 32 has.
 EQUAL, CHANGES, SERIAL = 0.07, 0.3, 0.5
+VARIES = 0.015, 0.1, 0.15
+HEX_LETTERS, BASE32_DIGITS = 0.31, 0.5
 # A random string fails one of the tests this rarely.
 FAILS = 1e-4
 FALSE_SHARE = 0.01
@@ -76,11 +80,13 @@ def ordinary_chance(string: str) -> float:
     if any(2 * _above(abs(z)) < FAILS for z in random):
         return 1.0
     ordinary = [
-        (pairs * EQUAL - equal) / deviation(EQUAL, pairs),
-        (changes - (n - 1) * CHANGES) / deviation(CHANGES, n - 1),
-        (SERIAL - serial) * math.sqrt(n) / (1 - SERIAL**2),
+        (pairs * EQUAL - equal) / math.hypot(deviation(EQUAL, pairs), pairs * VARIES[0]),
+        (changes - (n - 1) * CHANGES) / math.hypot(deviation(CHANGES, n - 1), (n - 1) * VARIES[1]),
+        (SERIAL - serial) / math.hypot((1 - SERIAL**2) / math.sqrt(n), VARIES[2]),
     ]
-    return _above(sum(ordinary) / math.sqrt(3))
+    digits = int((kinds == 0).sum())
+    spelled = {16: HEX_LETTERS ** (n - digits), 32: BASE32_DIGITS**digits}.get(size, 1.0)
+    return _above(sum(ordinary) / math.sqrt(3)) * spelled
 
 
 def spans(text: str | None) -> list[tuple[int, int, int, int, int]]:
