@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from graftline.llm.words import BLOCK_CHARS, cut, find, hash_runs, mix, number, pieces
 
-BATCH_CHARS = 16_000_000
+BATCH_CHARS = 4_000_000
 OTHER, LETTER, DIGIT, SPACE = range(4)
 GONE, EDGE = -2, -1
 
@@ -177,25 +177,33 @@ class Vocabulary:
 
     def _number(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Distinct words of all texts; the words of all texts, by number; where each text starts."""
-        hashes, spelled, starts, total = [], [], [np.zeros(1, np.int64)], 0
+        hashes, words, ids, starts = [np.zeros(0, np.uint64)], [], [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        total = seen = 0
         for block in pieces(texts, BLOCK_CHARS):
-            cuts = [self.parts(text) for text in texts[block]]
-            parts = [part for cut_text in cuts for part in cut_text]
-            joined = "".join(parts).encode("utf-32-le", "replace").decode("utf-32-le")
-            codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-            edges = np.cumsum([0, *map(len, parts)])
-            begin = word_starts(codes, edges[:-1][edges[:-1] < len(codes)])
-            whole = [i for i, part in enumerate(parts) if part in self.special]
-            if whole:
-                inside = np.searchsorted(edges[whole], begin, side="left") - 1
-                begin = begin[(inside < 0) | (begin >= edges[np.array(whole) + 1][inside])]
-            hashes.append(hash_runs(mix(codes), begin))
-            spelled.append((joined, begin, np.append(begin[1:], len(codes))))
-            last = edges[np.cumsum([len(c) for c in cuts])]
-            starts.append(total + np.searchsorted(begin, last))
-            total += len(begin)
-        ids, first = number(hashes)
-        return cut(spelled, first), ids, np.concatenate(starts)
+            joined, begin, last = self._words(texts[block])
+            ends = np.append(begin[1:], len(joined))
+            here = hash_runs(mix(np.frombuffer(joined.encode("utf-32-le"), np.uint32)), begin)
+            number_here, first = number([here])
+            words += cut([(joined, begin, ends)], first)
+            hashes.append(here[first])
+            ids.append(number_here + np.int32(seen))
+            starts.append(total + last)
+            total, seen = total + len(begin), seen + len(first)
+        same, first = number(hashes)
+        return [words[i] for i in first.tolist()], same[np.concatenate(ids)], np.concatenate(starts)
+
+    def _words(self, texts: list[str | None]) -> tuple[str, np.ndarray, np.ndarray]:
+        """Some texts in a row, where their words begin, and how many words there are up to each text's end."""
+        cuts = [self.parts(text) for text in texts]
+        parts = [part for cut_text in cuts for part in cut_text]
+        joined = "".join(parts).encode("utf-32-le", "replace").decode("utf-32-le")
+        edges = np.cumsum([0, *map(len, parts)])
+        begin = word_starts(np.frombuffer(joined.encode("utf-32-le"), np.uint32), edges[:-1][edges[:-1] < len(joined)])
+        whole = [i for i, part in enumerate(parts) if part in self.special]
+        if whole:
+            inside = np.searchsorted(edges[whole], begin, side="left") - 1
+            begin = begin[(inside < 0) | (begin >= edges[np.array(whole) + 1][inside])]
+        return joined, begin, np.searchsorted(begin, edges[np.cumsum([len(c) for c in cuts])])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and where each text starts, with the end last."""
@@ -256,3 +264,17 @@ def decode(ids: Column | str, path: str | None = None) -> Column:
         return pa.array([vocabulary(path).decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows], pa.string())
 
     return texts(ids)
+
+
+def round_trip(text: Column | str, path: str | None = None) -> Column:
+    """Encode whole texts once: a struct of their token ``ids`` and the ``text`` that these decode to."""
+    path = path or default_vocabulary()
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        known = vocabulary(path)
+        ids, starts = known.encode(texts.to_pylist())
+        decoded = pa.array((known.decode(ids[a:b].tolist()) for a, b in zip(starts[:-1], starts[1:])), pa.string(), size=len(texts))
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32())), decoded], ["ids", "text"])
+
+    return both.asNondeterministic()(text)

@@ -85,12 +85,12 @@ def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both."""
-    encoded = _table(spark, folder, "documents").select("doc_id", bpe.encode("text").alias("ids"))
+    encoded = _table(spark, folder, "documents").select("doc_id", bpe.round_trip("text").alias("both")).select("doc_id", "both.ids", "both.text")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

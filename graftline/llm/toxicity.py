@@ -293,7 +293,7 @@ def score_texts(network: Network | None, texts: list[str | None]) -> np.ndarray:
 
 
 def score(docs: DataFrame, network: Network | None, text: str = "text", name: str = "toxicity") -> DataFrame:
-    """Add the toxicity of every whole text as column ``name``."""
+    """Add the toxicity of every whole text as column ``name``: 0 to 1, and 0 for null and empty texts."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     @F.pandas_udf("double")
