@@ -11,24 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftline.llm import bpe, decontaminate, quality, simhash, toxicity
-from graftline.session import materialize
+from graftline.session import materialize, scratch_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that a network trained on the folder's ``labels`` calls toxic."""
+    """Drop documents that a network trained on the folder's ``labels`` calls toxic.
+
+    Null and empty texts score 0 and stay.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     network = toxicity.train(*toxicity.training_sample(docs, labels))
     return toxicity.score(docs, network, name="__toxicity").where("__toxicity < 0.5").drop("__toxicity")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules, or whose host mostly fails them."""
+    """Drop documents that fail the quality rules, or whose host mostly fails them.
+
+    Null and empty texts are too short, so they go.
+    """
     return quality.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document of smallest id in each group of near duplicates, and one row of it.
 
+    Null and empty texts are duplicates of each other.
     Only ids are grouped. The few to drop are written first, so that texts are shuffled only when
     that table is too large to broadcast.
     """
@@ -42,20 +49,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the folder's ``benchmark``."""
+    """Drop documents that hold a passage of the folder's ``benchmark``. Null and empty texts stay."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     found = materialize(decontaminate.find_passages(docs, benchmark).select("doc_id").distinct())
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Return ``doc_id``, ``source``, ``token_ids`` and ``n_tokens``, checked by decoding them.
+    """Return ``doc_id``, ``source``, ``token_ids``, ``n_tokens`` and ``round_trip``.
 
-    ``round_trip`` tells whether the ids give back the text.
+    The last tells whether the ids decode to the text. Null texts count as empty ones.
     """
-    encoded = docs.select("doc_id", "source", "text", bpe.encode("text").alias("token_ids"))
-    same = bpe.decode("token_ids") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "source", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))
+    encoded = docs.select("doc_id", "source", "text", bpe.round_trip("text").alias("encoded"))
+    same = F.col("encoded.text") == F.coalesce("text", F.lit(""))
+    ids = F.col("encoded.ids")
+    return encoded.select("doc_id", "source", ids.alias("token_ids"), F.size(ids).alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [
@@ -69,7 +77,13 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder))
-    return docs
+    return _apply(STAGES, spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+
+
+def _apply(stages: list, spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Apply stages in order. Once one is written, what was written before it is deleted."""
+    if not stages:
+        return docs
+    with scratch_tables(keep_last=True):
+        docs = _apply(stages[:-1], spark, docs, folder)
+        return materialize(stages[-1][1](spark, docs, folder))

@@ -79,11 +79,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables() -> Iterator[None]:
-    """Delete what this thread materializes inside the block when the block ends."""
+def scratch_tables(keep_last: bool = False) -> Iterator[None]:
+    """Delete what this thread materializes inside the block when the block ends.
+
+    With ``keep_last``, the table written last stays until the surrounding block or the process ends.
+    """
     outer, _made.folders = getattr(_made, "folders", None), []
     try:
         yield
+        if keep_last and _made.folders:
+            (_of_session if outer is None else outer).append(_made.folders.pop())
     finally:
         _delete(_made.folders)
         if outer is None:
