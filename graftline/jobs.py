@@ -10,15 +10,17 @@ the session's shared work folder, so the input registry is never overwritten.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights
 from graftline.operators.lookups import Lookups, keyed_donors, keyed_recipients
 from graftline.plans import audit, insights, matching
 from graftline.session import materialize
-from graftline.sources.tables import append_rows, appended_rows, load_both, load_table, output_root, write_version
+from graftline.sources.ids import reserve_ids
+from graftline.sources.tables import append_rows, appended_rows, load_both, load_table, output_root, rewrite_table, write_version
 
 UTC = dt.timezone.utc
 # The fixed time a batch upsert stamps on the matches it writes.
@@ -113,6 +115,45 @@ def live_matches_per_city_all(spark: SparkSession, root: str, dest: str | None =
     )
 
 
+def export_all_live_matches(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Every recipient's three best donors as JSON lines in result order, with a summary document; read back."""
+    from graftline.operators.report import export_matches, exported_matches
+
+    path = f"{output_root(spark, dest)}/live_matches_export"
+    filters = {"city": "", "organ": "", "recipient_blood": "", "sort_by": "urgency"}
+    export_matches(_live(spark, root, recipient_limit=None), path, filters)
+    return exported_matches(spark, path)
+
+
+def publish_filtered_views(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """The live view for every choice of city, organ and blood group, stored for ``plans.views.published_view``."""
+    from graftline.plans.views import filtered_views, publish_views
+
+    reg = Registry(spark, root)
+    views = filtered_views(reg.recipients_k(), reg.donors_k(), reg.bridge(), reg.lookups)
+    return publish_views(views, f"{output_root(spark, dest)}/filtered_views")
+
+
+def best_donors_by_age_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Every recipient's three best donors when the score falls by a point for each year between their ages."""
+    from graftline.plans.agegap import best_donors_by_age_gap as best
+
+    reg = Registry(spark, root)
+    return best(reg.recipients_k(), reg.donors_k(), reg.bridge())
+
+
+def best_donor_changes(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Register the donor forms, then list the recipients who now have a first or a better donor."""
+    from graftline.plans.views import best_donor_changes as changes
+
+    reg = Registry(spark, root)
+    out = output_root(spark, dest)
+    # Who was registered before: parts appended from now on are not read.
+    before = materialize(load_both(spark, root, out, "donors"))
+    accepted = _register(spark, root, "donor", dest=out)[0]
+    return changes(reg.recipients_k(), keyed_donors(before, reg.lookups), keyed_donors(accepted, reg.lookups), reg.bridge())
+
+
 def basic_matches(spark: SparkSession, root: str) -> DataFrame:
     """Every compatible donor-recipient pair, ordered by recipient then donor."""
     reg = Registry(spark, root)
@@ -135,12 +176,20 @@ def save_best_matches(
     spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, dest: str | None = None
 ) -> DataFrame:
     """Upsert every recipient's first compatible donor into saved matches, written as a new version."""
+    reg = Registry(spark, root)
+    return _save_matches(spark, root, output_root(spark, dest), reg, as_of)
+
+
+def _save_matches(spark: SparkSession, root: str, out: str, reg: Registry, as_of: dt.datetime) -> DataFrame:
+    """Upsert the first compatible donor of every recipient of ``reg`` into the saved matches."""
     from graftline.operators.upsert import upsert_matches
 
-    reg = Registry(spark, root)
     incoming = matching.first_compatible_donor(reg.recipients_k(), reg.donors_k(), reg.bridge())
-    result = upsert_matches(reg.table("saved_matches"), incoming, as_of)
-    return write_version(result, output_root(spark, dest), "saved_matches")
+
+    def upserted(saved: DataFrame) -> DataFrame:
+        return upsert_matches(saved, incoming, as_of, lambda count: reserve_ids(saved, out, "saved_matches", "match_id", count))
+
+    return rewrite_table(spark, root, out, "saved_matches", upserted)
 
 
 def nightly_matching_run(
@@ -150,15 +199,12 @@ def nightly_matching_run(
 
     Leaves the grown registries, both quarantines, the new saved matches and ``registry_counts``.
     """
-    from graftline.operators.upsert import upsert_matches
-
     out = output_root(spark, dest)
     for kind in ("donor", "recipient"):
         _register(spark, root, kind, dest=out)
     reg = Registry(spark, root, {name: load_both(spark, root, out, name) for name in ("donors", "recipients")})
     write_version(insights.registry_counts(reg.table("donors"), reg.table("recipients")), out, "registry_counts")
-    incoming = matching.first_compatible_donor(reg.recipients_k(), reg.donors_k(), reg.bridge())
-    return write_version(upsert_matches(reg.table("saved_matches"), incoming, as_of), out, "saved_matches")
+    return _save_matches(spark, root, out, reg, as_of)
 
 
 def merge_duplicate_registrations(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
@@ -174,8 +220,8 @@ def merge_duplicate_registrations(spark: SparkSession, root: str, dest: str | No
     ids = {}
     for name, id_col, keyed in (("donors", "donor_id", reg.donors_k()), ("recipients", "recipient_id", reg.recipients_k())):
         ids[name] = write_version(replaced_ids(keyed, id_col), out, f"merged_{name}")
-        write_version(reg.table(name).join(ids[name], id_col, "left_anti"), out, name)
-    return write_version(repoint_matches(reg.table("saved_matches"), ids["donors"], ids["recipients"]), out, "saved_matches")
+        rewrite_table(spark, root, out, name, lambda people: people.join(ids[name], id_col, "left_anti"))
+    return rewrite_table(spark, root, out, "saved_matches", lambda saved: repoint_matches(saved, ids["donors"], ids["recipients"]))
 
 
 def candidate_pair_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -345,36 +391,40 @@ def non_canonical_spellings(spark: SparkSession, root: str) -> DataFrame:
     return audit.non_canonical_spellings(reg.table("donors"), reg.table("recipients"), reg.lookups)
 
 
+def _canonicalize(spark: SparkSession, root: str, kind: str, dest: str, lookups: Lookups | None = None) -> DataFrame:
+    lookups = lookups or Registry(spark, root).lookups
+    keyed = {"donor": keyed_donors, "recipient": keyed_recipients}[kind]
+    return rewrite_table(spark, root, dest, f"{kind}s", lambda people: keyed(people, lookups).select(*people.columns))
+
+
 def canonicalize_donors(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """The donor registry with keys in the lookups' spelling, written as a new table version."""
-    from graftline.schemas import DONORS
-
-    reg = Registry(spark, root)
-    out = reg.donors_k().select(*DONORS.fieldNames())
-    return write_version(out, output_root(spark, dest), "donors")
+    return _canonicalize(spark, root, "donor", output_root(spark, dest))
 
 
 def canonicalize_recipients(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """The recipient registry with keys in the lookups' spelling, written as a new table version."""
-    from graftline.schemas import RECIPIENTS
+    return _canonicalize(spark, root, "recipient", output_root(spark, dest))
 
-    reg = Registry(spark, root)
-    out = reg.recipients_k().select(*RECIPIENTS.fieldNames())
-    return write_version(out, output_root(spark, dest), "recipients")
 
-
-def _register(spark, root, kind: str, profile: str = "schema", dest: str | None = None, write: bool = True):
+def _register(
+    spark: SparkSession, root: str, kind: str, profile: str = "schema", dest: str | None = None, write: bool = True, only: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Register the forms of one kind, or those that ``only`` picks; return the accepted and the rejected ones."""
     from graftline.plans.registration import KINDS, register
 
     form = KINDS[kind]
     reg = Registry(spark, root)
     out = output_root(spark, dest)
     existing = load_both(spark, root, out, f"{kind}s")
-    accepted, rejected = register(reg.table(f"{kind}_intake"), existing, form, reg.lookups, profile)
+    forms = reg.table(f"{kind}_intake")
+    forms = forms if only is None else forms.where(only)
     if not write:
-        return accepted, rejected
+        return register(forms, existing, form, reg.lookups, profile)
+    reserve = lambda count: reserve_ids(existing, out, f"{kind}s", form.id_col, count)
+    accepted, rejected = register(forms, existing, form, reg.lookups, profile, reserve)
     # Appending is the last step, so a failure leaves nobody registered.
-    write_version(rejected, out, f"{kind}_quarantine")
+    append_rows(rejected, out, f"{kind}_quarantine")
     return append_rows(accepted, out, f"{kind}s"), rejected
 
 
@@ -405,6 +455,54 @@ def _validated(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return validate_forms(reg.table(f"{kind}_intake"), KINDS[kind], reg.lookups)
 
 
+def register_backlog_while_streaming(
+    spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=UTC), dest: str | None = None
+) -> DataFrame:
+    """Register older forms in bulk while newer ones stream in and both registries are rewritten.
+
+    All of it works on the registries of ``dest`` at the same time. Forms submitted from ``since`` on
+    are streamed, in two runs that share a checkpoint. Returns every newly registered person.
+    """
+    from graftline.streaming.intake import registration_stream
+
+    out = output_root(spark, dest)
+    newer = F.col("submitted_at") >= F.lit(since)
+
+    def bulk(kind: str) -> None:
+        _register(spark, root, kind, dest=out, only=~newer)
+
+    def stream(kind: str) -> None:
+        for _ in range(2):
+            _run_stream(lambda: registration_stream(spark, f"{root}/{kind}_intake.parquet", root, out, kind, only=newer))
+
+    def rewrite(kind: str) -> None:
+        _canonicalize(spark, root, kind, out)
+        if root != out:
+            # Once more, with the people registered since.
+            _canonicalize(spark, out, kind, out, Registry(spark, root).lookups)
+
+    with ThreadPoolExecutor(6) as pool:
+        for done in [pool.submit(job, kind) for kind in ("donor", "recipient") for job in (rewrite, bulk, stream)]:
+            done.result()
+    return _newly_registered(spark, root, out, F.when(newer, "stream").otherwise("backlog"))
+
+
+def _newly_registered(spark: SparkSession, root: str, out: str, source: Column) -> DataFrame:
+    """People of both registries of ``out`` that came from a form, as stored now."""
+    from graftline.plans.registration import KINDS
+
+    found = []
+    for kind, form in KINDS.items():
+        forms = load_table(spark, root, f"{kind}_intake").select("arrival_seq", source.alias("source")).distinct()
+        ids = appended_rows(spark, out, f"{kind}s").select("arrival_seq", form.id_col).join(forms, "arrival_seq")
+        only = lambda column, of, type: F.col(column) if kind == of else F.lit(None).cast(type).alias(column)
+        found.append(load_table(spark, out, f"{kind}s").join(ids, form.id_col).select(
+            F.lit(kind).alias("kind"), "arrival_seq", "source", F.col(form.id_col).alias("person_id"), "name", "age", "blood_group",
+            F.col(form.registry_organ).alias("organ"), "city", only("contact", "donor", "string"), only("urgency_level", "recipient", "int"),
+        ))
+    return found[0].unionByName(found[1])
+
+
 def donor_registration_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The donor quarantine: every rejected submission with all its reason codes."""
     from graftline.plans.registration import rejected_rows

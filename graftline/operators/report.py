@@ -1,12 +1,18 @@
-"""Result rendering: the nine-column results table and the JSON result document."""
+"""Result rendering: the nine-column results table, the JSON result document and the export of large results."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from graftline.operators.positions import ordered_positions
 from graftline.plans.matching import LIVE_COLUMNS
 
+LIVE_SCHEMA = (
+    "recipient_id long, recipient_name string, recipient_blood_group string, organ_needed string, city string, urgency_level int, "
+    "donor_id long, donor_name string, donor_blood_group string, match_score int, is_best_match int"
+)
+
 
 def person_label(name: Column, pid: Column) -> Column:
     """'<name> (#<id>)', keeping the name's own characters."""
@@ -63,3 +69,32 @@ def matches_to_json(
         F.transform("es", lambda e: e["row"]).alias("matches"),
     )
     return doc.select(F.to_json(F.struct("status", "count", "filters", "matches")).alias("json"))
+
+
+def export_matches(matches: DataFrame, path: str, filters: dict[str, str]) -> None:
+    """Write results of any size as JSON lines in ``<path>/matches``, and a document in ``<path>/summary``.
+
+    ``matches`` is in result order. Lines keep it within a file and across files taken by name, as
+    each task writes one stretch of the order. The document holds status, count and filters. Rows
+    are counted while they are written.
+    """
+    spark, counted = matches.sparkSession, Observation()
+    matches.observe(counted, F.count(F.lit(1)).alias("count")).write.option("ignoreNullFields", "false").json(f"{path}/matches")
+    document = F.struct(
+        F.lit("success").alias("status"),
+        F.lit(counted.get["count"]).alias("count"),
+        F.struct(*[F.lit(value).alias(name) for name, value in filters.items()]).alias("filters"),
+    )
+    spark.range(1).select(F.to_json(document).alias("value")).write.text(f"{path}/summary")
+
+
+def exported_matches(spark: SparkSession, path: str) -> DataFrame:
+    """An export read back: the rows with their ``position``, the line's place over all files."""
+    lines = spark.read.text(f"{path}/matches").select(
+        F.from_json("value", LIVE_SCHEMA).alias("row"),
+        F.col("_metadata.file_name").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__line"),
+    )
+    order = [F.col(c).asc() for c in ("__file", "__block", "__line")]
+    return ordered_positions(lines, order).select("position", "row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +15,33 @@ from graftline.sources.tables import max_id
 MATCH_COLUMNS = ["match_id", "donor_id", "recipient_id", "score", "matched_at"]
 
 
-def append_with_ids(rows: DataFrame, existing: DataFrame, id_col: str, order: list[Column]) -> DataFrame:
-    """Give ``rows`` ids after the largest id in ``existing``, increasing in ``order``.
+# Given the number of new rows, returns the id before their first one.
+Reserve = Callable[[int], int]
 
-    The rank comes from ``ordered_positions`` (range-partitioned, no single-task
-    window); the base id is a one-row aggregate joined to every row.
+
+def append_with_ids(rows: DataFrame, existing: DataFrame, id_col: str, order: list[Column], reserve: Reserve | None = None) -> DataFrame:
+    """Give ``rows`` ids in ``order``, without gaps.
+
+    They follow the largest id in ``existing``, or what ``reserve`` returns for their number,
+    so that jobs working at the same time get different ones. The rank comes from
+    ``ordered_positions`` (range-partitioned, no single-task window).
     """
     ranked = ordered_positions(rows, order, name="__rank")
-    return ranked.crossJoin(F.broadcast(max_id(existing, id_col, "__base"))).withColumn(
-        id_col, (F.col("__base") + F.col("__rank")).cast("bigint")
-    ).drop("__base", "__rank")
+    if reserve is None:
+        based = ranked.crossJoin(F.broadcast(max_id(existing, id_col, "__base")))
+    else:
+        based = ranked.withColumn("__base", F.lit(reserve(ranked.count())))
+    return based.withColumn(id_col, (F.col("__base") + F.col("__rank")).cast("bigint")).drop("__base", "__rank")
 
 
-def upsert_matches(existing: DataFrame, incoming: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
+def upsert_matches(
+    existing: DataFrame, incoming: DataFrame, as_of: dt.datetime | Column, reserve: Reserve | None = None
+) -> DataFrame:
     """Upsert (donor_id, recipient_id, score) rows into saved matches, keyed on the pair.
 
     A known pair keeps its match_id and takes the incoming score and ``as_of``.
     A new pair is inserted with ``as_of`` and the next match_id in
-    (recipient_id, donor_id) order. Every other row stays as it was; nothing is
+    (recipient_id, donor_id) order, from ``reserve`` where given. Every other row stays as it was; nothing is
     deleted. Running it again with the same input and time changes nothing.
     """
     stamp = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
@@ -48,5 +58,5 @@ def upsert_matches(existing: DataFrame, incoming: DataFrame, as_of: dt.datetime
     fresh = merged.where(F.col("match_id").isNull()).select(
         "donor_id", "recipient_id", F.col("__score").cast("int").alias("score"), stamp.alias("matched_at")
     )
-    inserted = append_with_ids(fresh, existing, "match_id", [F.col("recipient_id"), F.col("donor_id")])
+    inserted = append_with_ids(fresh, existing, "match_id", [F.col("recipient_id"), F.col("donor_id")], reserve)
     return kept.unionByName(inserted.select(*MATCH_COLUMNS))

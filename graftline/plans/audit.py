@@ -106,6 +106,11 @@ def audit_saved_matches(saved: DataFrame, donors: DataFrame, recipients: DataFra
     )
 
 
+def _padded_key(col: str) -> Column:
+    """The value ignoring case and accents, but not the white space around it."""
+    return fold_key(F.concat(F.lit("|"), F.col(col), F.lit("|")))
+
+
 def audit_lookups(lookups: Lookups) -> DataFrame:
     """Duplicate lookup values (ignoring case and accents), unknown or null compatibility sides."""
     parts = []
@@ -114,7 +119,7 @@ def audit_lookups(lookups: Lookups) -> DataFrame:
         ("organ_types", "organ", lookups.organ_types),
         ("cities", "city", lookups.cities),
     ):
-        keyed = df.select(F.col(col).alias("value"), fold_key(col).alias("__k"))
+        keyed = df.select(F.col(col).alias("value"), _padded_key(col).alias("__k"))
         dup_keys = keyed.where(F.col("__k").isNotNull()).groupBy("__k").agg(F.count(F.lit(1)).alias("__n"))
         dups = keyed.join(dup_keys.where(F.col("__n") > 1), "__k", "left_semi").select(
             F.lit(table).alias("table_name"), "value", F.lit("duplicate_key").alias("violation")
@@ -128,8 +133,8 @@ def audit_lookups(lookups: Lookups) -> DataFrame:
     pair_value = F.concat(F.col("donor_blood_group"), F.lit(">"), F.col("recipient_blood_group"))
     pair_keys = comp.select(
         pair_value.alias("value"),
-        fold_key("donor_blood_group").alias("__d"),
-        fold_key("recipient_blood_group").alias("__r"),
+        _padded_key("donor_blood_group").alias("__d"),
+        _padded_key("recipient_blood_group").alias("__r"),
     )
     dup_pairs = pair_keys.groupBy("__d", "__r").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
     parts.append(

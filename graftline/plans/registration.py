@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from graftline.functions.text import clean_text, fold_key, parse_form_int
 from graftline.operators.lookups import Lookups
-from graftline.operators.upsert import append_with_ids
+from graftline.operators.upsert import Reserve, append_with_ids
 from graftline.schemas import MAX_CONTACT, MAX_NAME, PROFILES
 from graftline.session import materialize
 
@@ -120,16 +120,16 @@ def rejected_rows(validated: DataFrame) -> DataFrame:
 
 
 def register(
-    raw: DataFrame, registry: DataFrame, form: FormKind, lookups: Lookups, profile: str = "schema"
+    raw: DataFrame, registry: DataFrame, form: FormKind, lookups: Lookups, profile: str = "schema", reserve: Reserve | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """(accepted with new ids, rejected with reasons).
 
-    New ids follow the registry's largest id, in ``arrival_seq`` order among the
-    accepted submissions.
+    New ids follow the registry's largest id, or come from ``reserve``, in ``arrival_seq``
+    order among the accepted submissions.
     """
     # Accepted and rejected rows both come from one validation: materialize it once.
     validated = materialize(validate_forms(raw, form, lookups, profile))
-    accepted = append_with_ids(accepted_rows(validated, form), registry, form.id_col, [F.col("arrival_seq")])
+    accepted = append_with_ids(accepted_rows(validated, form), registry, form.id_col, [F.col("arrival_seq")], reserve)
     cols = ["arrival_seq", form.id_col, "name", "age", "blood_group", form.registry_organ, "city", form.extra_field]
     return accepted.select(*cols), rejected_rows(validated)
 

@@ -617,13 +617,13 @@ AUDIT_LOOKUPS = (
            UNION ALL SELECT 'cities', city FROM cities)
 SELECT DISTINCT * FROM (
   SELECT t AS table_name, v AS value, 'duplicate_key' AS violation FROM vals
-  WHERE v IS NOT NULL AND (t, lower(strip_accents(trim(v)))) IN (
-      SELECT (t, lower(strip_accents(trim(v)))) FROM vals WHERE v IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  WHERE v IS NOT NULL AND (t, lower(strip_accents(v))) IN (
+      SELECT (t, lower(strip_accents(v))) FROM vals WHERE v IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
   UNION ALL SELECT t, v, 'not_null' FROM vals WHERE v IS NULL
   UNION ALL SELECT 'blood_compatibility', donor_blood_group || '>' || recipient_blood_group, 'duplicate_key'
             FROM blood_compatibility
-            WHERE (lower(strip_accents(trim(donor_blood_group))), lower(strip_accents(trim(recipient_blood_group)))) IN (
-                SELECT (lower(strip_accents(trim(donor_blood_group))), lower(strip_accents(trim(recipient_blood_group))))
+            WHERE (lower(strip_accents(donor_blood_group)), lower(strip_accents(recipient_blood_group))) IN (
+                SELECT (lower(strip_accents(donor_blood_group)), lower(strip_accents(recipient_blood_group)))
                 FROM blood_compatibility GROUP BY 1 HAVING count(*) > 1)
   UNION ALL SELECT 'blood_compatibility', donor_blood_group, 'foreign_key' FROM blood_compatibility
             WHERE donor_blood_group IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bgk WHERE bgk.k = lower(strip_accents(trim(donor_blood_group))))

@@ -5,8 +5,8 @@ micro-batch is handled by ``foreachBatch`` with the batch code of
 ``graftline.plans``. New people and matches are appended to the registry's own
 tables under a label made of the stream's id and the batch's number, which is
 appended only once, so a replay after a failure or a restart from the checkpoint
-neither loses nor repeats rows. Ids follow the largest one in the table at that
-time. Redelivered copies are dropped by the stream's own deduplication state.
+neither loses nor repeats rows. Ids are taken from the table's record of them, so no
+batch looks through the registry for the largest one. Redelivered copies are dropped by the stream's own deduplication state.
 Reports go to ``<dest>/<table>/batch_id=<n>``, replaced if the batch is replayed.
 
 ``hourly_intake_counts`` is a stateful streaming aggregation instead: counts per
@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,7 +34,8 @@ from graftline.plans.matching import attach_to_recipients
 from graftline.plans.registration import KINDS, FormKind, accepted_rows, rejected_rows, validate_forms
 from graftline.schemas import SCHEMAS
 from graftline.session import materialize, scratch_tables
-from graftline.sources.tables import _fs, append_rows, load_both
+from graftline.sources.ids import reserve_ids
+from graftline.sources.tables import _fs, append_rows, appended, load_both
 
 
 def read_intake_stream(spark: SparkSession, path: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -87,30 +88,38 @@ def registration_stream(
     profile: str = "schema",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    only: Column | None = None,
 ) -> StreamingQuery:
-    """Register forms continuously: accepted rows join the table ``<kind>s`` of ``dest``, rejects go to ``<dest>/<kind>_quarantine``."""
+    """Register forms continuously: accepted rows join the table ``<kind>s`` of ``dest``, rejects ``<kind>_quarantine``.
+
+    ``only`` picks the forms to read, by default all.
+    """
     form: FormKind = KINDS[kind]
     lookups = Lookups.load(spark, root)
     checkpoint = f"{dest}/_checkpoints/register_{kind}s"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _register(spark, batch, form, lookups, root, dest, _label(spark, checkpoint, batch_id), batch_id, profile)
+        _register(spark, batch, form, lookups, root, dest, _label(spark, checkpoint, batch_id), profile)
 
-    stream = _deduplicated(read_intake_stream(spark, intake, kind, max_files_per_trigger))
+    forms = read_intake_stream(spark, intake, kind, max_files_per_trigger)
+    stream = _deduplicated(forms if only is None else forms.where(only))
     return _start(stream, handle, checkpoint, available_now)
 
 
 def _register(
     spark: SparkSession, batch: DataFrame, form: FormKind, lookups: Lookups, root: str, dest: str,
-    label: str, batch_id: int, profile: str = "schema",
+    label: str, profile: str = "schema",
 ) -> DataFrame:
     """Quarantine a batch's rejects, then register its accepted forms and return them with their ids."""
     validated = materialize(validate_forms(batch, form, lookups, profile))
-    _write_batch(rejected_rows(validated), f"{dest}/{form.kind}_quarantine", batch_id)
-    registry = load_both(spark, root, dest, f"{form.kind}s")
-    accepted = append_with_ids(accepted_rows(validated, form), registry, form.id_col, [F.col("arrival_seq")])
+    append_rows(rejected_rows(validated), dest, f"{form.kind}_quarantine", label)
+    name = f"{form.kind}s"
+    registry = load_both(spark, root, dest, name)
+    # A replayed batch finds its people registered and takes no new ids.
+    reserve = lambda count: 0 if appended(spark, dest, name, label) else reserve_ids(registry, dest, name, form.id_col, count)
+    accepted = append_with_ids(accepted_rows(validated, form), registry, form.id_col, [F.col("arrival_seq")], reserve)
     cols = ["arrival_seq", form.id_col, "name", "age", "blood_group", form.registry_organ, "city", form.extra_field]
-    return append_rows(accepted.select(*cols), dest, f"{form.kind}s", label)
+    return append_rows(accepted.select(*cols), dest, name, label)
 
 
 def live_matches_stream(
@@ -199,18 +208,20 @@ def save_best_matches_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = _label(spark, checkpoint, batch_id)
-        registered = _register(spark, batch, form, lookups, root, dest, label, batch_id)
+        registered = _register(spark, batch, form, lookups, root, dest, label)
         donors_k = keyed_donors(load_both(spark, root, dest, "donors"), lookups)
         first = class_first_donor(donors_k, lookups.bridge())
         picks = attach_to_recipients(keyed_recipients(registered, lookups), first).select(
             "arrival_seq", "recipient_id", "donor_id", base_score(F.col("urgency_level"), weights).alias("score")
         )
         now = F.date_trunc("second", F.current_timestamp()).alias("matched_at")
+        saved = load_both(spark, root, dest, "saved_matches")
         inserted = append_with_ids(
             picks.select("donor_id", "recipient_id", "score", now),
-            load_both(spark, root, dest, "saved_matches"),
+            saved,
             "match_id",
             [F.col("recipient_id"), F.col("donor_id")],
+            lambda count: 0 if appended(spark, dest, "saved_matches", label) else reserve_ids(saved, dest, "saved_matches", "match_id", count),
         )
         _write_batch(picks.select("arrival_seq", "donor_id", "score"), f"{dest}/new_recipient_first_donor", batch_id)
         append_rows(inserted.select("match_id", "donor_id", "recipient_id", "score", "matched_at"), dest, "saved_matches", label)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from graftline.plans.setup import default_compatibility
 from graftline.schemas import DEFAULT_BLOOD_GROUPS, DEFAULT_ORGANS, SCHEMAS
@@ -27,3 +28,11 @@ def write_registry(spark, folder: str, donors=(), recipients=(), saved=(), citie
     if "blood_compatibility" not in extra:
         default_compatibility(spark).coalesce(1).write.parquet(f"{folder}/blood_compatibility.parquet")
     return folder
+
+
+def copy_tables(source: str, folder) -> str:
+    """Copy the table files of ``source`` into a new folder that can be written to."""
+    os.makedirs(folder)
+    for name in os.listdir(source):
+        shutil.copyfile(f"{source}/{name}", f"{folder}/{name}")
+    return str(folder)

@@ -1,7 +1,6 @@
 """Streaming intake equals the batch jobs, across micro-batches, restarts and redelivered copies."""
 
 import os
-import shutil
 from collections import Counter
 
 import pytest
@@ -10,9 +9,10 @@ from pyspark.sql import functions as F
 from graftline import jobs
 from graftline.functions.timeutil import utc_hour
 from graftline.plans.sql_equivalents import STATEMENTS_OF_STREAMS
-from graftline.streaming.intake import all_batches, hourly_intake_counts, latest_batch, registration_stream, save_best_matches_stream
+from graftline.streaming.intake import hourly_intake_counts, latest_batch, registration_stream, save_best_matches_stream
 from graftline.sources.tables import appended_rows, load_table
 from tests.compare import diff, duckdb_over, spark_rows, sql_rows
+from tests.registry import copy_tables
 
 
 def _split_intake(spark, root, kind, folder, first_files):
@@ -61,7 +61,7 @@ def test_stream_registration_survives_restart(spark, data_dir, tmp_path, kind):
     assert len({r[0] for r in ids}) == len(ids)
     base = jobs.Registry(spark, root).table(f"{kind}s").agg(F.max(id_col)).first()[0]
     assert min(r[0] for r in ids) > base
-    rejected = all_batches(spark, f"{dest}/{kind}_quarantine")
+    rejected = appended_rows(spark, dest, f"{kind}_quarantine")
     want = getattr(jobs, f"{kind}_registration_rejects")(spark, root)
     as_rows = lambda df: sorted((r.arrival_seq, tuple(r.reasons)) for r in df.collect())
     assert as_rows(rejected) == as_rows(want)
@@ -105,7 +105,7 @@ def test_stream_job_equals_statement(spark, data_dir, name):
 
 def test_stream_saves_matches_into_the_registry(spark, data_dir, tmp_path):
     """New people and matches join the registry's own tables once, restarts included."""
-    root = shutil.copytree(f"{data_dir}/sf0.001", tmp_path / "registry", copy_function=shutil.copyfile).as_posix()
+    root = copy_tables(f"{data_dir}/sf0.001", tmp_path / "registry")
     land_rest = _split_intake(spark, root, "recipient", str(tmp_path), first_files=2)
     before = {name: load_table(spark, root, name).count() for name in ("recipients", "saved_matches")}
 

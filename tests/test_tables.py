@@ -2,13 +2,17 @@
 
 import datetime as dt
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from graftline import jobs
 from graftline.plans import audit
-from graftline.sources.tables import append_rows, load_table
-from tests.registry import write_registry
+from graftline.schemas import SCHEMAS
+from graftline.sources.ids import reserve_ids
+from graftline.sources.tables import append_rows, load_table, rewrite_table
+from tests.registry import copy_tables, write_registry
 
 DONOR = (5, "Asha", 40, "A+", "Kidney", "Pune", "")
 RECIPIENT = (1, "Ravi", 50, "A+", "Kidney", "Pune", 3)
@@ -16,7 +20,7 @@ RECIPIENT = (1, "Ravi", 50, "A+", "Kidney", "Pune", 3)
 
 @pytest.mark.parametrize("start", ["file", "folder", "version"])
 def test_registration_grows_the_registry(spark, data_dir, tmp_path, start):
-    root = shutil.copytree(f"{data_dir}/sf0.001", tmp_path / "registry", copy_function=shutil.copyfile).as_posix()
+    root = copy_tables(f"{data_dir}/sf0.001", tmp_path / "registry")
     if start == "folder":
         donors = spark.read.parquet(f"{root}/donors.parquet")
         donors.write.parquet(f"{root}/folder")
@@ -31,6 +35,33 @@ def test_registration_grows_the_registry(spark, data_dir, tmp_path, start):
     assert first.join(second, "donor_id").count() == 0 < first.count()
 
 
+def _donors(spark, *ids):
+    return spark.createDataFrame([(i, *DONOR[1:]) for i in ids], SCHEMAS["donors"])
+
+
+def test_rows_appended_during_a_rewrite_stay(spark, tmp_path):
+    root = write_registry(spark, str(tmp_path / "r"), donors=[DONOR])
+    append_rows(_donors(spark, 6), root, "donors")
+    for later in (7, 8):
+
+        def change(donors):
+            append_rows(_donors(spark, later), root, "donors")
+            return donors.withColumn("city", F.lit("PUNE"))
+
+        rewrite_table(spark, root, root, "donors", change)
+    append_rows(_donors(spark, 9), root, "donors")
+    found = {r.donor_id: r.city for r in load_table(spark, root, "donors").collect()}
+    assert found == {5: "PUNE", 6: "PUNE", 7: "PUNE", 8: "Pune", 9: "Pune"}
+
+
+def test_jobs_at_the_same_time_take_different_ids(spark, tmp_path):
+    table = _donors(spark, 5, 17)
+    with ThreadPoolExecutor(8) as pool:
+        taken = list(pool.map(lambda n: (reserve_ids(table, str(tmp_path), "donors", "donor_id", n), n), [3, 1, 0, 7, 2, 5, 4, 1] * 5))
+    ids = sorted(i for last, n in taken for i in range(last + 1, last + n + 1))
+    assert ids == list(range(18, 18 + sum(n for _, n in taken)))
+
+
 def test_a_label_is_appended_once(spark, tmp_path):
     rows = spark.createDataFrame([DONOR], load_table(spark, str(tmp_path), "donors").schema)
     for _ in range(2):
@@ -67,3 +98,9 @@ def test_audits_report_padded_values(spark, tmp_path):
     reg = jobs.Registry(spark, root)
     spelled = audit.non_canonical_spellings(reg.table("donors"), reg.table("recipients"), reg.lookups)
     assert {r.stored_value: r.canonical_value for r in spelled.collect()} == {"a+": "A+", " Kidney ": None, "selvane": "Sélvane"}
+
+
+def test_lookup_audit_tells_padded_values_apart(spark, tmp_path):
+    root = write_registry(spark, str(tmp_path / "r"), cities=["Pune", " Pune", "PÚNE", "Delhi"])
+    found = {(r.value, r.violation) for r in jobs.audit_lookups(spark, root).collect()}
+    assert found == {("Pune", "duplicate_key"), ("PÚNE", "duplicate_key")}
