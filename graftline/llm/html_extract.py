@@ -3,12 +3,15 @@
 A page is cut into blocks at block-level tags. The first pass decides blocks by where they stand
 (menus, notices and the like are out), by link density, and by length together with the share of
 stop words. The second pass gives short or doubtful blocks the label of the nearest decided ones.
+Both hold inside an article too, so a list of links there is left out. But a block without any link
+is article text unless it is decided otherwise, however near such a list is.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -29,7 +32,7 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section table tbody td tfoot th thead title tr ul".split()
 )
 
-#: Elements, and words in a class, id or role, that hold no part of an article.
+#: Elements, and words of a class, id or role, that hold no part of an article.
 OUTSIDE = frozenset("head nav footer header aside form menu dialog button select iframe object svg canvas".split())
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -37,6 +40,13 @@ OUTSIDE_NAMES = frozenset(
     "related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Words that may stand beside those in a name without changing what it means.
+BESIDE = frozenset(
+    "area bar block bottom box col column container content form global inner items left link links list main outer page panel "
+    "post posts right section signup site slot top unit wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -58,6 +68,7 @@ class Block:
     linked: float
     article: int
     outside: bool
+    heading: bool
 
 
 def blocks(page: str) -> list[Block]:
@@ -66,13 +77,14 @@ def blocks(page: str) -> list[Block]:
     parts: list[str] = []
     inside: list[tuple[str, bool, int]] = []
     linked = link = articles = article = 0
-    outside = False
+    outside = heading = False
+    opened: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, linked / len(text), article, outside))
+            found.append(Block(text, linked / len(text), article, outside, heading))
         parts.clear()
         linked = 0
 
@@ -86,19 +98,22 @@ def blocks(page: str) -> list[Block]:
         tag = token["tag"].lower()
         if tag in BLOCKS or tag in OUTSIDE:
             close()
+            heading = tag in HEADINGS and not token["end"]
         if tag == "a":
             link = not token["end"]
         elif tag not in NESTING:
             continue
         elif not token["end"]:
             inside.append((tag, outside, article))
+            opened[tag] += 1
             if tag in ("article", "main") and not article:
                 articles += 1
                 article = articles
             outside = outside or _is_outside(tag, token["more"], article)
-        elif any(tag == open_tag for open_tag, _, _ in inside):
+        elif opened[tag]:
             while True:
                 open_tag, outside, article = inside.pop()
+                opened[open_tag] -= 1
                 if open_tag == tag:
                     break
     close()
@@ -110,8 +125,18 @@ def _is_outside(tag: str, attributes: str, article: int) -> bool:
         return True
     if tag in ("article", "main", "body", "html"):
         return False
-    named = (" ".join(filter(None, m.groups())) for m in NAMES.finditer(attributes))
-    return any(word in OUTSIDE_NAMES for names in named for word in re.split(r"[^a-z]+", names.lower()))
+    names = " ".join(part for found in NAMES.findall(attributes) for part in found).split()
+    return any(_names_outside(name, article) for name in names)
+
+
+def _names_outside(name: str, article: int) -> bool:
+    """Does a whole class name stand for something outside of articles, as ``cookie-notice`` or ``site-footer`` do?
+
+    A name with any other word in it, such as ``share-price``, does not. An article has a header of its own.
+    """
+    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+    telling = words & OUTSIDE_NAMES - ({"header"} if article else set())
+    return bool(telling) and words <= OUTSIDE_NAMES | BESIDE
 
 
 def main_text(page: str | None) -> str:
@@ -120,37 +145,51 @@ def main_text(page: str | None) -> str:
         return ""
     found = blocks(page)
     labels = [_decide(block) for block in found]
-    return " ".join(b.text for i, b in enumerate(found) if (_inherit(i, found, labels) if labels[i] is None else labels[i]))
+    return " ".join(block.text for block, kept in zip(found, _inherit(found, labels)) if kept)
 
 
 def _decide(block: Block) -> bool | None:
     """Kept, left out, or None where the block alone does not tell."""
     if block.outside:
         return False
-    words = block.text.lower().split()
     if block.linked > LINKED:
-        return None if block.article else False
+        return None if block.heading else False
+    words = block.text.lower().split()
     if len(words) >= LONG and sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOPPED * len(words):
         return True
     return None
 
 
-def _inherit(i: int, found: list[Block], labels: list[bool | None]) -> bool:
-    """The label of the nearest decided blocks in the same article, or outside of articles.
+def _inherit(found: list[Block], labels: list[bool | None]) -> list[bool]:
+    """Labels for all blocks: undecided ones take that of the nearest decided block in the same article, or outside of articles.
 
-    Blocks of menus, notices and the like speak only for their own neighbours outside of articles.
-    Where two are equally near and differ, and where an article has none, the block is kept in an
-    article and left out elsewhere.
+    Inside an article, menus, notices and the like do not count, and lists of links only count for
+    blocks that have links. Where two are equally near and differ, and where there are none, a block
+    is kept in an article and left out elsewhere.
     """
-    own = found[i].article
-    usable = lambda j: 0 <= j < len(found) and found[j].article == own and labels[j] is not None and not (own and found[j].outside)
-    for distance in range(1, len(found)):
-        near = {labels[j] for j in (i - distance, i + distance) if usable(j)}
-        if near:
-            return near.pop() if len(near) == 1 else bool(own)
-        if i - distance < 0 and i + distance >= len(found):
-            break
-    return bool(own)
+
+    def nearest(order: range) -> list[tuple[int, bool] | None]:
+        """For each block, the last decided one before it in ``order`` that counts, and its label."""
+        last: dict[tuple[int, bool], tuple[int, bool]] = {}
+        result: list[tuple[int, bool] | None] = [None] * len(found)
+        for i in order:
+            block, label = found[i], labels[i]
+            result[i] = last.get((block.article, block.linked > 0))
+            if label is not None and not (block.article and block.outside):
+                last[block.article, True] = (i, label)
+                if label or not block.article:
+                    last[block.article, False] = (i, label)
+        return result
+
+    before, after = nearest(range(len(found))), nearest(range(len(found) - 1, -1, -1))
+    result = []
+    for i, (block, label) in enumerate(zip(found, labels)):
+        if label is None:
+            sides = sorted((abs(i - j), kept) for j, kept in filter(None, (before[i], after[i])))
+            tied = len(sides) == 2 and sides[0][0] == sides[1][0] and sides[0][1] != sides[1][1]
+            label = bool(block.article) if not sides or tied else sides[0][1]
+        result.append(label)
+    return result
 
 
 def extract(page: Column | str) -> Column:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -244,3 +245,40 @@ def test_only_the_article_is_left_of_a_page():
     assert html_extract.main_text(page) == f"A & B {PROSE}. Short end. Last words"
     assert html_extract.main_text(f"<div><a href=x>Menu</a></div><p>{PROSE}</p><p>Yes.</p><p>{PROSE}</p>") == f"{PROSE} Yes. {PROSE}"
     assert html_extract.main_text(None) == html_extract.main_text("") == html_extract.main_text("<p") == ""
+
+
+@pytest.mark.parametrize(
+    "inner, want",
+    [
+        ("<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul><p>Short one</p>", "Short one"),
+        ("<div class='article-header'><h2>Heading</h2></div><p>Text</p>", "Heading Text"),
+        ("<p class='share-price'>It rose by two.</p>", "It rose by two."),
+        ("<h1><a href=/self>Linked title</a></h1><div class='socialShare share-bar'>Tell all</div>", "Linked title"),
+        ("<div id=cookie-notice>We use some</div><div class='related posts'>More</div>", ""),
+    ],
+)
+def test_blocks_inside_an_article_are_judged_too(inner, want):
+    page = f"<body><nav>Menu</nav><article><p>{PROSE}</p>{inner}<p>{PROSE}</p></article>"
+    assert html_extract.main_text(page) == " ".join(filter(None, [PROSE, want, PROSE]))
+
+
+def test_undecided_blocks_take_the_label_of_the_nearest():
+    draw = random.Random(4)
+    for _ in range(300):
+        found = [html_extract.Block("x", draw.choice([0, 0.3]), draw.choice([0, 1]), draw.random() < 0.2, False) for _ in range(draw.randint(0, 12))]
+        labels = [False if b.outside else draw.choice([True, False, None, None]) for b in found]
+        for i, kept in enumerate(html_extract._inherit(found, labels)):
+            own = found[i]
+            near = [
+                (abs(i - j), labels[j]) for j, b in enumerate(found)
+                if labels[j] is not None and b.article == own.article and not (b.article and (b.outside or not labels[j] and not own.linked))
+            ]
+            best = {label for distance, label in near if distance == min(near)[0]}
+            assert kept == (labels[i] if labels[i] is not None else best.pop() if len(best) == 1 else bool(own.article))
+
+
+def test_pages_of_very_many_cells_take_seconds():
+    page = "<article><table>" + "<tr><td>cell" * 100_000 + "</table>" + "<div>" * 50_000 + "</section>" * 50_000
+    start = time.monotonic()
+    assert html_extract.main_text(page) == " ".join(["cell"] * 100_000)
+    assert time.monotonic() - start < 30
