@@ -62,8 +62,11 @@ class Runs:
         """Fingerprints of the runs of so many words that start at ``places``."""
         return mix((self.prefix[places + words] - self.prefix[places]) * self.inverse[places], self.salt[places])
 
-    def levels(self, filters: list[np.ndarray], longest: int) -> Iterator[np.ndarray]:
-        """For each length up to ``longest``, where the runs start that pass its filter and whose shorter runs pass theirs."""
+    def levels(self, filters: dict[int, np.ndarray], longest: int) -> Iterator[np.ndarray]:
+        """For each length up to ``longest``, where the runs start that pass its filter and whose shorter runs pass theirs.
+
+        ``filters`` has them by length. A length without one lets all pass.
+        """
         good = np.ones(len(self.begin), bool)
         for words in range(1, longest + 1):
             if words > 1:
@@ -71,8 +74,8 @@ class Runs:
             if words == 2:
                 good &= self.piece[:-1] == self.piece[1:]
             places = np.flatnonzero(good)
-            if words <= len(filters):
-                passed = _passes(filters[words - 1], self.fingerprints(words, places))
+            if words in filters:
+                passed = _passes(filters[words], self.fingerprints(words, places))
                 good[places[~passed]] = False
                 places = places[passed]
             yield places
@@ -90,8 +93,9 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[Runs]:
             yield Runs(groups[block], texts[block])
 
 
-def _frequent(texts: DataFrame, words: int, filters: list[np.ndarray], at_least: int) -> np.ndarray:
-    """The filter of all phrases of so many words that occur ``at_least`` times."""
+def _frequent(texts: DataFrame, words: int, filters: dict[int, np.ndarray], at_least: int) -> np.ndarray:
+    """The filter of all phrases of so many words that occur ``at_least`` times, given the one for a word less."""
+    filters = {size: bits for size, bits in filters.items() if size == words - 1}
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in _runs(batches):
@@ -118,9 +122,9 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", long
     ``.,;:!?`` or line ends. Null texts count as empty, null groups as ``und``.
     """
     texts = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("grp"), F.col(text).alias("txt"))
-    filters: list[np.ndarray] = []
+    filters: dict[int, np.ndarray] = {}
     for words in range(1, longest + 1):
-        filters.append(_frequent(texts, words, filters, at_least))
+        filters[words] = _frequent(texts, words, filters, at_least)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in _runs(batches):
@@ -130,7 +134,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", long
     return found.groupBy("grp", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= at_least) | (F.col("words") == 0))
 
 
-def _spelled(runs: Runs, filters: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _spelled(runs: Runs, filters: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Phrases that pass all filters with their counts, told apart by their words."""
     totals = np.bincount(runs.group, minlength=len(runs.names))
     yield _batch(runs.names.tolist(), [""] * len(totals), 0, totals)

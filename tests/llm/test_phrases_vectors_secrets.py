@@ -57,7 +57,7 @@ def test_colliding_fingerprints_never_mix_phrases(spark, phrases, monkeypatch):
     monkeypatch.setattr(collocations, "_passes", lambda bits, fingerprints: fingerprints % np.uint64(64) < 64)
     docs = spark.createDataFrame(phrases, "lang string, text string").coalesce(1)
     runs = collocations.Runs([r[0] or "und" for r in phrases], [r[1] for r in phrases])
-    everything = [np.zeros(1, np.uint8)] * 5
+    everything = dict.fromkeys(range(1, 6), np.zeros(1, np.uint8))
     counts = Counter()
     for batch in collocations._spelled(runs, everything):
         for row in batch.to_pylist():
