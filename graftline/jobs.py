@@ -524,6 +524,18 @@ def registration_rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     return rejection_summary({k: _validated(spark, root, k) for k in ("donor", "recipient")})
 
 
+def recover_rejected_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Forms rejected only for a misspelt organ or city, with the values that were meant."""
+    from graftline.plans.registration import KINDS, recovered_forms
+
+    lookups = Registry(spark, root).lookups
+    donors, recipients = (
+        recovered_forms(_validated(spark, root, kind), form, lookups).select(F.lit(kind).alias("kind"), "arrival_seq", "organ", "city")
+        for kind, form in KINDS.items()
+    )
+    return donors.unionByName(recipients)
+
+
 def late_intake_rows(spark: SparkSession, root: str) -> DataFrame:
     """Submissions that landed after later-submitted ones, with the lateness in seconds."""
     from graftline.plans.intake import late_rows
@@ -664,6 +676,15 @@ def stream_recipients_for_new_donors(spark: SparkSession, root: str, dest: str |
     return all_batches(spark, f"{out}/new_donor_recipients")
 
 
+def stream_best_donors_both_sides(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """As donor and recipient forms stream in, every accepted recipient's three best donors so far."""
+    from graftline.streaming.intake import best_donors_stream, current_best_donors
+
+    out = output_root(spark, dest)
+    _run_stream(lambda: best_donors_stream(spark, f"{root}/recipient_intake.parquet", f"{root}/donor_intake.parquet", root, out))
+    return current_best_donors(spark, root, out)
+
+
 def stream_save_best_matches(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """As recipient forms stream in, register them and save each one's first compatible donor."""
     from graftline.streaming.intake import all_batches, save_best_matches_stream
@@ -706,6 +727,14 @@ def max_served_recipients(spark: SparkSession, root: str) -> DataFrame:
     return solve(reg.recipients_k(), reg.donors_k(), reg.bridge())
 
 
+def priority_maximum_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """A donor of their own for as many recipients as possible, the most urgent first."""
+    from graftline.plans.allocation import priority_allocation
+
+    reg = Registry(spark, root)
+    return priority_allocation(reg.recipients_k(), reg.donors_k(), reg.bridge())
+
+
 def greedy_vs_max_gap_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Per blood group: recipients that the greedy allocation leaves out but a maximum matching serves."""
     from graftline.plans.allocation import served_by_group

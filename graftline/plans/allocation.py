@@ -29,10 +29,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights, live_score
-from graftline.operators.joins import MAX_LOOKUP_ROWS
+from graftline.operators.joins import MAX_LOOKUP_ROWS, broadcast_if_small
 from graftline.operators.lookups import Lookups
 from graftline.operators.pairs import CLASS, compatible_supply, donor_class_counts, recipient_class_counts
 from graftline.operators.positions import ordered_positions, running
+from graftline.session import materialize
 
 # Recipients are counted in blocks of so many ids.
 BLOCK_IDS = 65_536
@@ -62,8 +63,8 @@ def _components(edges: list[tuple[str, str]]) -> dict[str, int]:
     return {g: roots.index(find(g)) for g in parent}
 
 
-def _max_flow(donors: dict[str, int], recipients: dict[str, int], edges: list[tuple[str, str]]) -> int:
-    """Maximum number of recipients served, over group counts (Edmonds-Karp on the group graph)."""
+def _max_flow(donors: dict[str, int], recipients: dict[str, int], edges: list[tuple[str, str]]) -> dict[tuple[str, str], int]:
+    """How many donors of each group give to each recipient group when most are served (Edmonds-Karp on the group graph)."""
     nodes = ["s", "t"] + [f"d:{g}" for g in donors] + [f"r:{g}" for g in recipients]
     cap: dict[tuple[str, str], int] = {}
     adj: dict[str, set[str]] = {n: set() for n in nodes}
@@ -82,7 +83,6 @@ def _max_flow(donors: dict[str, int], recipients: dict[str, int], edges: list[tu
     for give, take in edges:
         if give in donors and take in recipients:
             add(f"d:{give}", f"r:{take}", total_r)
-    flow = 0
     while True:
         parent = {"s": None}
         queue = deque(["s"])
@@ -93,7 +93,8 @@ def _max_flow(donors: dict[str, int], recipients: dict[str, int], edges: list[tu
                     parent[v] = u
                     queue.append(v)
         if "t" not in parent:
-            return flow
+            given = {(give, take): cap.get((f"r:{take}", f"d:{give}"), 0) for give, take in set(edges)}
+            return {pair: n for pair, n in given.items() if n}
         path, v = [], "t"
         while parent[v] is not None:
             path.append((parent[v], v))
@@ -102,7 +103,6 @@ def _max_flow(donors: dict[str, int], recipients: dict[str, int], edges: list[tu
         for u, v in path:
             cap[(u, v)] -= push
             cap[(v, u)] += push
-        flow += push
 
 
 def max_served(recipients_k: DataFrame, donors_k: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def max_served(recipients_k: DataFrame, donors_k: DataFrame, bridge: DataFrame)
                 "city_k": [pdf.city_k.iloc[0]],
                 "donors": [sum(dn.values())],
                 "recipients": [sum(rn.values())],
-                "max_served": [_max_flow(dn, rn, edges)],
+                "max_served": [sum(_max_flow(dn, rn, edges).values())],
             }
         )
 
@@ -201,7 +201,7 @@ def greedy_allocation(
 
 
 def priority_served(recipients_k: DataFrame, donors_k: DataFrame, bridge: DataFrame) -> DataFrame:
-    """(organ_k, city_k, bg_k, max_served): whom a maximum matching serves when it favours priority.
+    """(recipient_id, urgency_level, organ_k, city_k, bg_k): whom a maximum matching serves when it favours priority.
 
     Going down the priority order, a recipient is served when it and all served so far can each
     have a different donor. By Hall's theorem, the most that can be served of the first ones is the
@@ -230,7 +230,41 @@ def priority_served(recipients_k: DataFrame, donors_k: DataFrame, bridge: DataFr
         sets = [s for n in range(len(rivals) + 1) for s in combinations(rivals, n)]
         bound = lambda has: F.array_min(F.array(*[most(rivals, s) for s in sets if (group in s) == has]))
         served = F.when(F.col("bg_k") == group, bound(True) > bound(False)).otherwise(served)
-    return rows.join(supply, CLASS).where(served).groupBy(*CLASS, "bg_k").agg(F.count("*").alias("max_served"))
+    return rows.join(supply, CLASS).where(served).select("recipient_id", "urgency_level", *CLASS, "bg_k")
+
+
+def priority_allocation(recipients_k: DataFrame, donors_k: DataFrame, bridge: DataFrame) -> DataFrame:
+    """(recipient_id, urgency_level, donor_id): a donor of their own for as many recipients as possible, the most urgent first.
+
+    ``priority_served`` tells whom to serve. A small flow problem over the counts of each organ and
+    city then says how many donors each group gives to which. With both sides numbered within their
+    groups, every recipient knows the number of its donor, and one join finds it.
+    """
+    edges = _edges(bridge)
+    keys = [*CLASS, "bg_k"]
+    served = materialize(priority_served(recipients_k, donors_k, bridge))
+    counts = donor_class_counts(donors_k).withColumnRenamed("donors", "has").join(
+        recipient_class_counts(served).withColumnRenamed("recipients", "needs"), keys, "full_outer"
+    )
+
+    def share(rows: pd.DataFrame) -> pd.DataFrame:
+        """For each two groups, which numbers of recipients get which numbers of donors."""
+        has, needs = ({g: int(n) for g, n in zip(rows.bg_k, rows[side]) if n > 0} for side in ("has", "needs"))
+        taken, given, found = dict.fromkeys(needs, 0), dict.fromkeys(has, 0), []
+        for (give, take), n in sorted(_max_flow(has, needs, edges).items()):
+            found.append((rows.organ_k.iloc[0], rows.city_k.iloc[0], take, give, taken[take], taken[take] + n, given[give] - taken[take]))
+            taken[take] += n
+            given[give] += n
+        return pd.DataFrame(found, columns=["organ_k", "city_k", "bg_k", "give", "after", "upto", "shift"])
+
+    schema = "organ_k string, city_k string, bg_k string, give string, after long, upto long, shift long"
+    shares = broadcast_if_small(counts.groupBy(*CLASS).applyInPandas(share, schema))
+    order = [F.col("urgency_level").desc(), F.col("recipient_id").desc()]
+    placed = ordered_positions(served, order, group=keys, name="place").join(shares, keys)
+    placed = placed.where((F.col("place") > F.col("after")) & (F.col("place") <= F.col("upto")))
+    donors = ordered_positions(donors_k.select("donor_id", *keys), [F.col("donor_id")], group=keys, name="number")
+    wanted = placed.select("recipient_id", "urgency_level", *CLASS, F.col("give").alias("bg_k"), (F.col("place") + F.col("shift")).alias("number"))
+    return wanted.join(donors, [*keys, "number"]).select("recipient_id", "urgency_level", "donor_id")
 
 
 def served_by_group(recipients_k, donors_k, bridge, lookups: Lookups, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
@@ -242,7 +276,7 @@ def served_by_group(recipients_k, donors_k, bridge, lookups: Lookups, weights: W
     keys = [*CLASS, "bg_k"]
     greedy = greedy_allocation(recipients_k, donors_k, bridge, weights).select("recipient_id")
     greedy = recipients_k.join(greedy, "recipient_id", "left_semi").groupBy(*keys).agg(F.count("*").alias("greedy_served"))
-    most = priority_served(recipients_k, donors_k, bridge)
+    most = priority_served(recipients_k, donors_k, bridge).groupBy(*keys).agg(F.count("*").alias("max_served"))
     counts = recipient_class_counts(recipients_k).join(greedy, keys, "left").join(most, keys, "left").na.fill(0)
     more = F.col("max_served") - F.col("greedy_served")
     totals = counts.groupBy(F.col("bg_k").alias("k")).agg(

@@ -144,3 +144,33 @@ def rejection_summary(validated_by_kind: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("submissions"))
+
+
+# Farthest spelling that is still taken for a lookup value, in edits.
+MAX_EDITS = 2
+
+
+def recovered_forms(rejected: DataFrame, form: FormKind, lookups: Lookups) -> DataFrame:
+    """(arrival_seq, organ, city) of forms rejected only for a misspelt organ or city, with the values that were meant.
+
+    ``rejected`` is the output of ``validate_forms``. A spelling is corrected to the one value that is
+    fewest edits away, at most two, ignoring case, accents and white space around it. Blood groups
+    are never guessed. Each distinct spelling is compared with the lookup once.
+    """
+    rows = rejected.where((F.size("reasons") == 1) & (F.col("reasons")[0] == "foreign_key") & F.col("blood_group").isNotNull())
+    rows = rows.select("arrival_seq", "organ_text", "city_text", F.col(form.registry_organ).alias("organ"), "city")
+    for column, kind in (("organ", "organ"), ("city", "city")):
+        typed = F.col(f"{column}_text")
+        meant = _nearest_values(rows.where(F.col(column).isNull()).select(fold_key(typed).alias("typed")).distinct(), kind, lookups)
+        rows = rows.join(meant, fold_key(typed) == F.col("typed"), "left").withColumn(column, F.coalesce(column, "meant")).drop("typed", "meant")
+    return rows.where(F.col("organ").isNotNull() & F.col("city").isNotNull()).select("arrival_seq", "organ", "city")
+
+
+def _nearest_values(spellings: DataFrame, kind: str, lookups: Lookups) -> DataFrame:
+    """(typed, meant): the lookup value nearest to each spelling, if no other is as near."""
+    values = lookups.key_map(kind).agg(F.collect_list(F.struct("k", "v")).alias("values"))
+    distance = lambda value: F.struct(F.levenshtein(F.col("typed"), value["k"]).alias("edits"), value["v"].alias("v"))
+    near = spellings.crossJoin(F.broadcast(values)).select("typed", F.array_sort(F.transform("values", distance)).alias("near"))
+    first, second = (F.get("near", F.lit(i)) for i in range(2))
+    clear = second.isNull() | (second["edits"] > first["edits"])
+    return near.where((first["edits"] <= MAX_EDITS) & clear).select("typed", first["v"].alias("meant"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +35,7 @@ from graftline.plans.registration import KINDS, FormKind, accepted_rows, rejecte
 from graftline.schemas import SCHEMAS
 from graftline.session import materialize, scratch_tables
 from graftline.sources.ids import reserve_ids
-from graftline.sources.tables import _fs, append_rows, appended, load_both
+from graftline.sources.tables import _fs, append_rows, appended, appended_rows, load_both, load_table
 
 
 def read_intake_stream(spark: SparkSession, path: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -186,6 +186,70 @@ def new_donor_offers_stream(
     return _start(stream, handle, f"{dest}/_checkpoints/new_donor_recipients", available_now)
 
 
+# Added to the arrival_seq of a new donor to make an id after all stored ones.
+NEW_DONOR = 1 << 62
+
+
+def best_donors_stream(
+    spark: SparkSession,
+    recipient_intake: str,
+    donor_intake: str,
+    root: str,
+    dest: str,
+    top_k: int = 3,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the best donors of newly accepted recipients current while both kinds of forms stream in.
+
+    Recipients of one organ, city and blood group share their donors. So each batch only brings
+    ``<dest>/lowest_donors`` up to date: the first ``top_k`` donors of each donor group, stored ones
+    before new ones. Its size depends on the lookups, not on the registry. A donor that arrives late
+    thereby reaches every recipient who came before; ``current_best_donors`` puts both together.
+    """
+    lookups = Lookups.load(spark, root)
+    checkpoint = f"{dest}/_checkpoints/best_donors"
+    state = f"{dest}/lowest_donors"
+    fields = ["donor_id", "name", "blood_group", *CLASS, "bg_k"]
+    intakes = {"recipient": recipient_intake, "donor": donor_intake}
+    forms = [read_intake_stream(spark, path, kind, max_files_per_trigger).withColumn("kind", F.lit(kind)) for kind, path in intakes.items()]
+    stream = forms[0].unionByName(forms[1], allowMissingColumns=True).dropDuplicates(["kind", "arrival_seq"])
+
+    def accepted(batch: DataFrame, kind: str) -> DataFrame:
+        return accepted_rows(validate_forms(batch.where(F.col("kind") == kind), KINDS[kind], lookups), KINDS[kind])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        append_rows(accepted(batch, "recipient"), dest, "streamed_recipients", _label(spark, checkpoint, batch_id))
+        earlier = [n for n in batch_numbers(spark, state) if n < batch_id]
+        if earlier:
+            known = spark.read.parquet(f"{state}/batch_id={max(earlier)}")
+        else:
+            known = keyed_donors(load_table(spark, root, "donors"), lookups).select(*fields)
+        new = accepted(batch, "donor").withColumn("donor_id", F.col("arrival_seq") + F.lit(NEW_DONOR))
+        first = F.row_number().over(Window.partitionBy(*CLASS, "bg_k").orderBy("donor_id"))
+        donors = known.unionByName(keyed_donors(new, lookups).select(*fields))
+        _write_batch(donors.withColumn("place", first).where(F.col("place") <= top_k).drop("place"), state, batch_id)
+
+    return _start(stream, handle, checkpoint, available_now)
+
+
+def current_best_donors(spark: SparkSession, root: str, dest: str, weights: Weights = DEFAULT_WEIGHTS, top_k: int = 3) -> DataFrame:
+    """What ``best_donors_stream`` has found so far: the best donors of every recipient form, by ``place``."""
+    lookups = Lookups.load(spark, root)
+    donors = spark.read.parquet(f"{dest}/lowest_donors/batch_id={max(batch_numbers(spark, f'{dest}/lowest_donors'))}")
+    top = class_top_donors(donors, lookups.bridge(), top_k, weights.exact_group)
+    recipients = keyed_recipients(appended_rows(spark, dest, "streamed_recipients"), lookups)
+    new = F.col("donor_id") >= NEW_DONOR
+    return attach_to_recipients(recipients, top).select(
+        "arrival_seq",
+        F.col("rank").alias("place"),
+        F.when(~new, F.col("donor_id")).alias("donor_id"),
+        F.when(new, F.col("donor_id") - F.lit(NEW_DONOR)).alias("donor_arrival_seq"),
+        live_score(F.col("urgency_level"), F.col("exact"), weights).alias("match_score"),
+    )
+
+
 def save_best_matches_stream(
     spark: SparkSession,
     intake: str,
@@ -276,6 +340,12 @@ def hourly_intake_counts(
     return writer.start()
 
 
+def batch_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the batches written to ``folder``."""
+    fs, p = _fs(spark, f"{folder}/batch_id=*/_SUCCESS")
+    return [int(status.getPath().getParent().getName().split("=")[1]) for status in fs.globStatus(p) or []]
+
+
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the newest batch folder under ``folder``."""
     df = spark.read.parquet(folder)

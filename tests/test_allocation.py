@@ -30,8 +30,8 @@ def _greedy(donors, recips, edges):
     return out
 
 
-def _matching_size(donors, recips, edges):
-    """Kuhn's augmenting paths over individual people."""
+def _matched(donors, recips, edges):
+    """Whom Kuhn's augmenting paths over individual people serve, taking recipients in the given order."""
     adj = {r[0]: [d[0] for d in donors if _compatible(d, r, edges)] for r in recips}
     owner = {}
 
@@ -44,7 +44,7 @@ def _matching_size(donors, recips, edges):
                     return True
         return False
 
-    return sum(augment(r[0], set()) for r in recips)
+    return [r[0] for r in recips if augment(r[0], set())]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001"])
@@ -55,12 +55,24 @@ def test_greedy_and_max_match_brute_force(spark, data_dir, folder):
     assert got == _greedy(donors, recips, edges)
     assert len({v[0] for v in got.values()}) == len(got)
     rows = jobs.max_served_recipients(spark, root).collect()
-    assert sum(r.max_served for r in rows) == _matching_size(donors, recips, edges)
+    assert sum(r.max_served for r in rows) == len(_matched(donors, recips, edges))
     for r in rows:
         assert r.greedy_served <= r.max_served <= min(r.donors, r.recipients)
 
 
 def test_max_flow_on_group_counts():
     edges = [("o-", "o-"), ("o-", "a-"), ("a-", "a-")]
-    assert _max_flow({"o-": 2, "a-": 1}, {"a-": 3, "o-": 1}, edges) == 3
-    assert _max_flow({"a-": 5}, {"o-": 4}, edges) == 0
+    assert sum(_max_flow({"o-": 2, "a-": 1}, {"a-": 3, "o-": 1}, edges).values()) == 3
+    assert _max_flow({"a-": 5}, {"o-": 4}, edges) == {}
+
+
+def test_priority_allocation_serves_the_most_urgent_with_donors_of_their_own(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    donors, recips, edges = _people(spark, root)
+    found = {r.recipient_id: r for r in jobs.priority_maximum_allocation(spark, root).collect()}
+    assert sorted(found) == sorted(_matched(donors, sorted(recips, key=lambda r: (-r[4], -r[0])), edges))
+    given = {d[0]: d for d in donors}
+    assert len({r.donor_id for r in found.values()}) == len(found)
+    for r in recips:
+        if r[0] in found:
+            assert _compatible(given[found[r[0]].donor_id], r, edges) and found[r[0]].urgency_level == r[4]

@@ -110,3 +110,24 @@ def test_split_laws_on_odd_intake(spark, data_dir):
     assert rejected.where(F.size("reasons") == 0).count() == 0
     ids = [r.donor_id for r in accepted.orderBy("arrival_seq").collect()]
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
+
+
+def test_misspelt_organs_and_cities_are_recovered(spark, tmp_path):
+    """Made-up forms; the cities are Delhi, Mumbai, Pune and Rune."""
+    cases = [
+        ({"organ": "Kidneys"}, ("Kidney", "Delhi")),
+        ({"organ": " kídny ", "city": "DELLHI"}, ("Kidney", "Delhi")),
+        ({"organ": "Cornea"}, None),
+        ({"city": "Mumbaixyz"}, None),
+        ({"city": "June"}, None),  # Pune and Rune are as near
+        ({"city": "Punee"}, ("Kidney", "Pune")),
+        ({"organ": "Kidneys", "blood": "C+"}, None),
+        ({"organ": "Kidneys", "age": "121"}, None),
+        ({"organ": "Livr", "city": "Nowhere"}, None),
+        ({}, None),
+    ]
+    forms = [(i, WHEN, *[{**BASE, **change}[c] for c in BASE]) for i, (change, _) in enumerate(cases)]
+    root = write_registry(spark, str(tmp_path / "r"), cities=["Delhi", "Mumbai", "Pune", "Rune"], donor_intake=forms + forms[:2])
+    found = jobs.recover_rejected_registrations(spark, root).collect()
+    assert sorted((r.arrival_seq, (r.organ, r.city)) for r in found) == [(i, want) for i, (_, want) in enumerate(cases) if want]
+    assert {r.kind for r in found} == {"donor"}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from graftline import jobs
 from graftline.functions.timeutil import utc_hour
 from graftline.plans.sql_equivalents import STATEMENTS_OF_STREAMS
-from graftline.streaming.intake import hourly_intake_counts, latest_batch, registration_stream, save_best_matches_stream
+from graftline.streaming.intake import best_donors_stream, current_best_donors, hourly_intake_counts, latest_batch, registration_stream, save_best_matches_stream
 from graftline.sources.tables import appended_rows, load_table
 from tests.compare import diff, duckdb_over, spark_rows, sql_rows
 from tests.registry import copy_tables
@@ -125,3 +125,36 @@ def test_stream_saves_matches_into_the_registry(spark, data_dir, tmp_path):
     assert saved.count() == saved.select("match_id").distinct().count() == saved.select("donor_id", "recipient_id").distinct().count()
     again = jobs.register_recipients(spark, root, dest=root)
     assert again.join(recipients, "recipient_id").count() == 0
+
+
+def test_best_donors_stay_current_while_both_sides_stream(spark, data_dir, tmp_path):
+    """Whatever the batches, late donors reach earlier recipients, and a plain pass gives the same."""
+    root = f"{data_dir}/sf0.001"
+    rest = [_split_intake(spark, root, kind, str(tmp_path / kind), first_files=n) for kind, n in (("recipient", 3), ("donor", 1))]
+    dest = str(tmp_path / "out")
+
+    def run():
+        intakes = [str(tmp_path / kind / "intake") for kind in ("recipient", "donor")]
+        query = best_donors_stream(spark, *intakes, root, dest, max_files_per_trigger=1)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    run()
+    for land in rest:
+        land()
+    run()
+    found = current_best_donors(spark, root, dest).collect()
+    whole = jobs.stream_best_donors_both_sides(spark, root, dest=str(tmp_path / "whole")).collect()
+    assert sorted(found, key=str) == sorted(whole, key=str)
+    reg = jobs.Registry(spark, root)
+    fold = lambda organ, city, blood: (organ.lower(), city, blood.upper())
+    donors = [((0, r.donor_id), fold(r.organ, r.city, r.blood_group)) for r in reg.donors_k().collect()]
+    donors += [((1, r.arrival_seq), fold(r.organ, r.city, r.blood_group)) for r in jobs._register(spark, root, "donor", write=False)[0].collect()]
+    gives = {(r.donor_blood_group, r.recipient_blood_group) for r in reg.table("blood_compatibility").collect()}
+    want = []
+    for r in jobs._register(spark, root, "recipient", write=False)[0].collect():
+        *place, blood = fold(r.organ_needed, r.city, r.blood_group)
+        able = sorted((-(g == blood), key) for key, (*at, g) in donors if at == place and (g, blood) in gives)[:3]
+        for i, (exact, (new, key)) in enumerate(able, 1):
+            want.append((r.arrival_seq, i, None if new else key, key if new else None, 100 + 10 * r.urgency_level - 10 * exact))
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
