@@ -168,7 +168,8 @@ def windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def train(texts: list[str], toxic: np.ndarray, rounds: int = 2, epochs: int = 4) -> Network | None:
     """Fit a network to whole texts and their labels; None when only one label occurs.
 
-    While a text trains the network, its own label does not count in the evidence of its words.
+    While a text trains the network or helps to set the threshold, its own label does not count in
+    the evidence of its words.
     """
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
@@ -192,8 +193,12 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 2, epochs: int = 4)
             for batch in np.array_split(random.permutation(chosen), -(-len(chosen) // BATCH)):
                 _step(network, memory, words, parts, blind, starts[batch], ends[batch], toxic[text[batch]])
         strength = network.score_windows(words, starts, ends)
+    whole, unseen = network.evidence, []
+    for network.evidence in blind:
+        unseen.append(network.score_windows(words, starts, ends))
+    network.evidence = whole
     worst = np.full(len(texts), -30.0)
-    np.maximum.at(worst, text, strength)
+    np.maximum.at(worst, text, np.where(toxic[text], unseen[1], unseen[0]))
     network.offset = _threshold(worst, toxic)
     return network
 
