@@ -42,11 +42,13 @@ def _byte_letters() -> dict[str, int]:
 @lru_cache(1)
 def _kinds() -> np.ndarray:
     """Letter, digit, white space or other, for every code point."""
-    every = "".join(map(chr, [*range(0xD800), *[0] * 0x800, *range(0xE000, 0x110000)]))
-    kinds = np.zeros(len(every), np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (SPACE, r"\s+")):
-        for run in regex.finditer(pattern, every):
-            kinds[run.start() : run.end()] = kind
+    kinds = np.zeros(0x110000, np.uint8)
+    for first in range(0, len(kinds), 0x10000):
+        # Surrogates are no characters of their own.
+        plane = "".join("\0" if 0xD800 <= i < 0xE000 else chr(i) for i in range(first, first + 0x10000))
+        for kind, pattern in ((LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (SPACE, r"\s+")):
+            for run in regex.finditer(pattern, plane):
+                kinds[first + run.start() : first + run.end()] = kind
     return kinds
 
 

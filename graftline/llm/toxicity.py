@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graftline.llm.words import Words, find, letter_runs, mix, number_words, pieces
+from graftline.llm.words import BLOCK_CHARS, Words, find, letter_runs, mix, number_words, pieces
 from graftline.session import materialize
 
 WINDOW, STRIDE = 40, 32
@@ -289,7 +289,7 @@ def score_texts(network: Network | None, texts: list[str | None]) -> np.ndarray:
     """Score of each whole text, 0 to 1; 0 for texts without words or without a network."""
     worst = np.full(len(texts), -np.inf)
     if network is not None:
-        for piece in pieces(texts):
+        for piece in pieces(texts, BLOCK_CHARS):
             words = number_words(texts[piece])
             starts, ends, text = windows(words)
             np.maximum.at(worst[piece], text, network.score_windows(words, starts, ends))
