@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftline.llm import bpe, decontaminate, quality, simhash, toxicity
-from graftline.session import materialize, scratch_tables
+from graftline.session import batches_of, materialize, scratch_tables
+
+# Long texts reach Python in small batches, so that a task's memory does not grow with them.
+BATCH_BYTES = 4_000_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -84,6 +87,6 @@ def _apply(stages: list, spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Apply stages in order. Once one is written, what was written before it is deleted."""
     if not stages:
         return docs
-    with scratch_tables(keep_last=True):
+    with scratch_tables(keep_last=True), batches_of(spark, BATCH_BYTES):
         docs = _apply(stages[:-1], spark, docs, folder)
         return materialize(stages[-1][1](spark, docs, folder))

@@ -97,6 +97,22 @@ def scratch_tables(keep_last: bool = False) -> Iterator[None]:
             _made.folders = outer
 
 
+@contextmanager
+def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Inside the block, hand rows to Python in batches of about ``size`` bytes, or of one larger row.
+
+    Python code that works on whole batches needs several times their size, which Spark's default of
+    64 MB makes too much for small executors.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _delete(folders: list[tuple]) -> None:
     while folders:
         fs, folder = folders.pop()
