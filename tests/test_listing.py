@@ -34,7 +34,7 @@ def test_listing_equals_a_sort_of_all_pairs(spark, crowded, sizes, first):
     assert sorted(map(str, got)) == sorted(map(str, want))
 
 
-@pytest.mark.parametrize("job", [jobs.basic_matches])
+@pytest.mark.parametrize("job", [jobs.basic_matches, jobs.scored_matches])
 def test_pairs_are_not_shuffled(spark, crowded, job):
     plan = job(spark, crowded)._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.find("Generate explode") < plan.find("Exchange")
