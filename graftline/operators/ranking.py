@@ -138,10 +138,14 @@ def most_urgent(recipients: DataFrame, limit: int | None = 80) -> DataFrame:
     return ordered if limit is None else ordered.limit(limit)
 
 
-def match_order(sort_by: str = "urgency") -> list[Column]:
-    """Result order: exactly 'score' sorts by score first, anything else by urgency first."""
+def match_order(sort_by: str = "urgency", score: Column | None = None) -> list[Column]:
+    """Result order: exactly 'score' sorts by score first, anything else by urgency first.
+
+    ``score`` stands for ``match_score`` where that column is not there yet.
+    """
+    score = F.col("match_score") if score is None else score
     if sort_by == "score":
-        keys = [F.col("match_score").desc(), F.col("urgency_level").desc()]
+        keys = [score.desc(), F.col("urgency_level").desc()]
     else:
-        keys = [F.col("urgency_level").desc(), F.col("match_score").desc()]
+        keys = [F.col("urgency_level").desc(), score.desc()]
     return [*keys, F.col("recipient_id").asc(), F.col("donor_id").asc()]

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from graftline.operators.positions import ordered_positions
+from graftline.operators.positions import run_positions
 from graftline.plans.matching import LIVE_COLUMNS
+from graftline.session import materialize
 
 LIVE_SCHEMA = (
     "recipient_id long, recipient_name string, recipient_blood_group string, organ_needed string, city string, urgency_level int, "
@@ -96,5 +97,4 @@ def exported_matches(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__line"),
     )
-    order = [F.col(c).asc() for c in ("__file", "__block", "__line")]
-    return ordered_positions(lines, order).select("position", "row.*")
+    return run_positions(materialize(lines), ["__file", "__block"], "__line").select("position", "row.*")

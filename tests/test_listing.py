@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from graftline import jobs
+from graftline.functions.scoring import Weights
 from graftline.operators.listing import ordered_pairs
 from graftline.operators.pairs import compatible_pairs
+from graftline.operators.ranking import match_order
 from tests.registry import write_registry
 
 COLUMNS = ["urgency_level", "recipient_id", "donor_id", "name", "donor_name", "donor_blood"]
@@ -38,3 +40,15 @@ def test_listing_equals_a_sort_of_all_pairs(spark, crowded, sizes, first):
 def test_pairs_are_not_shuffled(spark, crowded, job):
     plan = job(spark, crowded)._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.find("Generate explode") < plan.find("Exchange")
+
+
+@pytest.mark.parametrize(("sort_by", "bonus"), [("urgency", 10), ("score", 15), ("urgency", 0)])
+def test_whole_live_view_equals_a_sort_of_its_rows(spark, crowded, sort_by, bonus):
+    view = lambda ordered: jobs._live(spark, crowded, Weights(exact_group=bonus), recipient_limit=None, sort_by=sort_by, ordered=ordered)
+    got, want = view(True), view(False).orderBy(*match_order(sort_by))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.find("Generate explode") < plan.find("Exchange")
+    place = lambda r: (r.urgency_level, r.match_score, r.recipient_id, r.donor_id)
+    got, want = got.collect(), want.collect()
+    assert [place(r) for r in got] == [place(r) for r in want]
+    assert sorted(map(str, got)) == sorted(map(str, want))

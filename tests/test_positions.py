@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from graftline.operators.positions import ordered_positions, running
+from graftline.operators.positions import ordered_positions, run_positions, running
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(1, 5), st.integers(0, 10**6)),
@@ -40,3 +40,9 @@ def test_running_values_equal_one_window(spark, rows):
         want = df.select("g", "u", "id", F.max("u").over(w), F.min(F.struct("u", "id")).over(w), F.count(F.when(F.col("u") > 2, 1)).over(w))
         by_id = lambda r: r[2]
         assert sorted(map(tuple, got.collect()), key=by_id) == sorted(map(tuple, want.collect()), key=by_id)
+
+
+def test_positions_over_runs_follow_their_order(spark):
+    rows = [("b", 0, 10), ("b", 0, 11), ("a", 5, 70), ("a", 0, 3), ("a", 0, 4), ("a", 5, 71)]
+    found = run_positions(spark.createDataFrame(rows, "file string, block int, line long"), ["file", "block"], "line").collect()
+    assert {r.line: r.position for r in found} == {3: 1, 4: 2, 70: 3, 71: 4, 10: 5, 11: 6}
