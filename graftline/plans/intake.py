registration_resubmissions: drop forms that repeat no other before comparing them

Symptom: Finding repeated forms shuffled 1024 MB for 64 MB of Parquet (2.5 million forms), and 101 MB for a tenth of them.
Evidence: 850 MB of it were the running values over equal forms. They move every accepted form with all its fields up to five times, though only about one form in fifty repeats another.
Fix: Count forms by a hash of their fields first, and keep only those whose hash occurs more than once. The running values then compare these few in every field, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1323 -> 787 s, shuffle 10.26 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.75 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6345 -> 3571 s, shuffle 62.44 -> 20.82 GB, spill 0.00 -> 0.00 GB, read 12.23 -> 10.77 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1286 -> 768 s, shuffle 10.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.74 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,6 +9,7 @@ from graftline.functions.text import fold_key, strip_ws
 from graftline.operators.lookups import Lookups, keyed_donors, keyed_recipients
 from graftline.operators.pairs import CLASS, donor_side
 from graftline.operators.positions import running
+from graftline.session import materialize
 
 # Raw text fields of each form, and the lookup a field must resolve against.
 FORM_FIELDS = {
@@ -41,6 +42,17 @@ def late_rows(raw: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def _alike(forms: DataFrame, fields: list[str]) -> DataFrame:
+    """The forms whose ``fields`` may equal those of another form, and few others.
+
+    Forms are told apart by a hash. Equal forms share it, so none is lost. ``forms`` is read twice.
+    """
+    look = F.xxhash64(*fields)
+    # Written first, so that the join's inputs are plain shuffles, which Spark can split at a crowded hash.
+    several = materialize(forms.groupBy(look.alias("look")).count().where("count > 1").select("look"))
+    return forms.join(several, look == F.col("look"), "left_semi")
+
+
 def resubmissions(accepted: DataFrame, kind: str) -> DataFrame:
     """Accepted forms that repeat an earlier one in every cleaned field.
 
@@ -55,7 +67,9 @@ def resubmissions(accepted: DataFrame, kind: str) -> DataFrame:
         "first_arrival_seq": ("min", seq),
         "repeat_number": ("count", seq),
     }
-    return running(accepted, [seq], F.floor(seq / BLOCK_ARRIVALS), values, fields).where("repeat_number > 0").select(
+    # Most forms repeat no other. They are dropped before the running values, which move their rows several times.
+    alike = materialize(_alike(accepted, fields))
+    return running(alike, [seq], F.floor(seq / BLOCK_ARRIVALS), values, fields).where("repeat_number > 0").select(
         F.lit(kind).alias("kind"),
         "arrival_seq",
         F.col("previous.arrival_seq").alias("previous_arrival_seq"),

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from graftline import jobs
+from graftline.operators import positions
 from graftline.plans import allocation, intake
 from graftline.sources.tables import load_table
 
@@ -40,6 +41,20 @@ def test_resubmissions(spark, folder):
     assert set(found) == want and len(found) == len(want) > 0
 
 
+def test_only_repeated_forms_are_compared(spark, monkeypatch):
+    """Forms that are alike in all fields, missing ones included, are found without moving the others."""
+    at = lambda second: dt.datetime(2026, 1, 1, 0, 0, second)
+    forms = [(i, at(0), f"Made Up {i}", 30, None) for i in range(100, 200)]
+    forms += [(1, at(5), "Ada", 30, None), (60, at(9), "Ada", 30, None), (199, at(0), "Ada", 30, None), (2, at(0), "Ada", None, "30"), (3, at(0), None, None, None), (4, at(1), None, None, None)]
+    accepted = spark.createDataFrame(forms, "arrival_seq long, submitted_at timestamp, name string, age int, contact string")
+    compared = []
+    monkeypatch.setattr(intake, "running", lambda df, *rest: compared.append(df.count()) or positions.running(df, *rest))
+    found = {tuple(r) for r in intake.resubmissions(accepted, "donor").collect()}
+    assert found == {("donor", 60, 1, 1, 1, 4), ("donor", 199, 60, 1, 2, -9), ("donor", 4, 3, 3, 1, 1)}
+    assert compared == [5]
+    assert intake.resubmissions(accepted.limit(0), "donor").count() == 0
+
+
 def _gives(spark, folder):
     return {(r.give_k.upper(), r.take_k.upper()) for r in jobs.Registry(spark, folder).bridge().collect()}
 
