@@ -66,6 +66,19 @@ def test_colliding_fingerprints_never_mix_phrases(spark, phrases, monkeypatch):
     assert counts == real
 
 
+def test_phrases_of_a_block_are_spelled_with_single_spaces():
+    """Made-up texts: each word is spelled once, however often and in however many phrases it stands."""
+    texts = ["Ab \t cd  ab\tCD", None, "", " \t.\n", "über\x1c cd, ab cd", "ab"]
+    everything = dict.fromkeys(range(1, 4), np.full(collocations.FILTER_BITS // 8, 255, np.uint8))
+    batches = list(collocations._spelled(collocations.Runs(["x", "x", "y", "y", "y", "y"], texts), everything))
+    counts = {(row["grp"], row["phrase"]): row["n"] for batch in batches for row in batch.to_pylist()}
+    assert counts == {
+        ("x", ""): 4, ("x", "ab"): 2, ("x", "cd"): 2, ("x", "ab cd"): 2, ("x", "cd ab"): 1, ("x", "ab cd ab"): 1, ("x", "cd ab cd"): 1,
+        ("y", ""): 5, ("y", "über\x1c"): 1, ("y", "cd"): 2, ("y", "ab"): 2, ("y", "über\x1c cd"): 1, ("y", "ab cd"): 1,
+    }
+    assert [batch.num_rows for batch in collocations._spelled(collocations.Runs(["x"], [None]), everything)] == [1, 0, 0, 0]
+
+
 def _plain_codes(rows, parts, entries, rounds):
     kept = sorted(r for r in rows if r[1] is not None and all(x is not None and math.isfinite(x) for x in r[1]))
     width = -(-max(len(v) for _, v in kept) // parts)
