@@ -19,7 +19,7 @@ from graftline.functions.scoring import DEFAULT_WEIGHTS, Weights
 from graftline.operators.lookups import Lookups, keyed_donors, keyed_recipients
 from graftline.plans import audit, insights, matching
 from graftline.session import materialize
-from graftline.sources.ids import reserve_ids
+from graftline.sources.ids import record_largest_id, reserve_ids
 from graftline.sources.tables import append_rows, appended_rows, load_both, load_table, output_root, rewrite_table, write_version
 
 UTC = dt.timezone.utc
@@ -463,10 +463,13 @@ def register_backlog_while_streaming(
     All of it works on the registries of ``dest`` at the same time. Forms submitted from ``since`` on
     are streamed, in two runs that share a checkpoint. Returns every newly registered person.
     """
+    from graftline.plans.registration import KINDS
     from graftline.streaming.intake import registration_stream
 
     out = output_root(spark, dest)
     newer = F.col("submitted_at") >= F.lit(since)
+    for kind, form in KINDS.items():
+        record_largest_id(load_both(spark, root, out, f"{kind}s"), out, f"{kind}s", form.id_col)
 
     def bulk(kind: str) -> None:
         _register(spark, root, kind, dest=out, only=~newer)

@@ -48,11 +48,14 @@ def _canonical(df: DataFrame, col: str, kind: str, lookups: Lookups, out: str) -
     return df.withColumn("__k", fold_key(col)).join(m, "__k", "left").drop("__k")
 
 
-def validate_forms(raw: DataFrame, form: FormKind, lookups: Lookups, profile: str = "schema") -> DataFrame:
-    """Every distinct submission, cleaned, parsed, resolved, with its ``reasons`` (empty when accepted)."""
+def validate_forms(raw: DataFrame, form: FormKind, lookups: Lookups, profile: str = "schema", distinct: bool = False) -> DataFrame:
+    """Every distinct submission, cleaned, parsed, resolved, with its ``reasons`` (empty when accepted).
+
+    ``distinct`` says that ``raw`` has no copies left, which saves looking for them.
+    """
     bounds = PROFILES[profile]
     lo, hi = bounds[f"{form.kind}_age"]
-    df = raw.dropDuplicates(["arrival_seq"]).select(
+    df = (raw if distinct else raw.dropDuplicates(["arrival_seq"])).select(
         "arrival_seq",
         "submitted_at",
         clean_text("name").alias("name"),

@@ -110,8 +110,11 @@ def _register(
     spark: SparkSession, batch: DataFrame, form: FormKind, lookups: Lookups, root: str, dest: str,
     label: str, profile: str = "schema",
 ) -> DataFrame:
-    """Quarantine a batch's rejects, then register its accepted forms and return them with their ids."""
-    validated = materialize(validate_forms(batch, form, lookups, profile))
+    """Quarantine a batch's rejects, then register its accepted forms and return them with their ids.
+
+    The batch comes from a stream that has dropped redelivered copies.
+    """
+    validated = materialize(validate_forms(batch, form, lookups, profile, distinct=True))
     append_rows(rejected_rows(validated), dest, f"{form.kind}_quarantine", label)
     name = f"{form.kind}s"
     registry = load_both(spark, root, dest, name)

@@ -91,6 +91,15 @@ def test_recipient_urgency(spark, registry):
             assert list(v[i].reasons) == [] and v[i].urgency_value == urgency
 
 
+def test_forms_without_copies_are_validated_without_a_shuffle(spark, registry):
+    rows = [(i, WHEN, name, "40", "O-", "Liver", "Pune", "3") for i, name in [(1, "Ana"), (2, None), (None, "Bo")]]
+    forms, lookups = _intake(spark, rows, RECIPIENT_INTAKE), Lookups.load(spark, registry)
+    plain, once = (validate_forms(forms, RECIPIENT, lookups, distinct=distinct) for distinct in (False, True))
+    assert sorted(map(str, plain.collect())) == sorted(map(str, once.collect()))
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(arrival_seq")
+    assert shuffles(plain) > shuffles(once) == 0
+
+
 def test_form_profile_is_stricter(spark, registry):
     rows = [(i, WHEN, "Ana", age, "O-", "Liver", "Pune", "") for i, age in enumerate(["17", "18", "100", "101", "abc"], start=1)]
     lookups = Lookups.load(spark, registry)

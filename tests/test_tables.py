@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from graftline import jobs
 from graftline.plans import audit
 from graftline.schemas import SCHEMAS
-from graftline.sources.ids import reserve_ids
+from graftline.sources.ids import record_largest_id, reserve_ids
 from graftline.sources.tables import append_rows, load_table, rewrite_table
 from tests.registry import copy_tables, write_registry
 
@@ -104,3 +104,12 @@ def test_lookup_audit_tells_padded_values_apart(spark, tmp_path):
     root = write_registry(spark, str(tmp_path / "r"), cities=["Pune", " Pune", "PÚNE", "Delhi"])
     found = {(r.value, r.violation) for r in jobs.audit_lookups(spark, root).collect()}
     assert found == {("Pune", "duplicate_key"), ("PÚNE", "duplicate_key")}
+
+
+def test_the_largest_id_is_looked_for_once(spark, tmp_path):
+    table = lambda *ids: spark.createDataFrame([(i,) for i in ids], "donor_id long")
+    take = lambda name, count: reserve_ids(table(), str(tmp_path), name, "donor_id", count)
+    for name, ids, largest in (("donors", [3, None, 9, 9], 9), ("none", [], 0), ("negative", [-7], -7)):
+        record_largest_id(table(*ids), str(tmp_path), name, "donor_id")
+        record_largest_id(table(100), str(tmp_path), name, "donor_id")
+        assert [take(name, 0), take(name, 10), take(name, 1)] == [largest, largest, largest + 10]
